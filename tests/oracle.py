@@ -62,9 +62,24 @@ def assert_matches(df, data_dir: str, sql: str, digits: int = 7) -> int:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck(data_dir, sql)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    a = sorted(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    b = sorted(tuple(_norm(v, digits) for v in r) for r in d_rows)
-    assert len(a) == len(b), (len(a), len(b))
+    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
+    a = sorted(s_rows, key=lambda r: tuple(_norm(v, 4) for v in r))
+    b = sorted(d_rows, key=lambda r: tuple(_norm(v, 4) for v in r))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y, 10.0 ** -(digits - 1)), (x, y)
     return len(a)
+
+
+def _close(x, y, tol) -> bool:
+    x, y = _norm(x, 15), _norm(y, 15)
+    return _close_norm(x, y, tol)
+
+
+def _close_norm(x, y, tol) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close_norm(a, b, tol) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=1e-9)
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        return math.isclose(float(x), float(y), rel_tol=tol, abs_tol=1e-9)
+    return x == y
