@@ -52,16 +52,11 @@ def normal_pdf(z: Column) -> Column:
     return F.exp(F.lit(-0.5) * z * z) / F.lit(SQRT_2PI)
 
 
-_erf = np.frompyfunc(math.erf, 1, 1)
-
-
 @F.pandas_udf(T.DoubleType())
 def _normal_cdf(z: pd.Series) -> pd.Series:
-    mask = z.isna()
-    vals = 0.5 * (1.0 + _erf(z.fillna(0.0).to_numpy() / math.sqrt(2.0)).astype(float))
-    out = pd.Series(vals, index=z.index)
-    out[mask] = np.nan
-    return out
+    erf = np.frompyfunc(math.erf, 1, 1)
+    vals = 0.5 * (1.0 + erf(z.fillna(0.0).to_numpy() / math.sqrt(2.0)).astype(float))
+    return pd.Series(np.where(z.isna(), np.nan, vals), index=z.index)
 
 
 def normal_cdf(z: Column) -> Column:
