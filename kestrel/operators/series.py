@@ -186,13 +186,17 @@ def incremental_sync(
 
 
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored, one per key (which one is open).
+    """Rows of ``incoming`` whose key is not stored, one per key.
 
-    Never updates stored rows. Applying the result and rerunning adds nothing.
+    Among differing incoming rows of one key the largest (comparing the other columns in
+    order) is kept, so reruns pick the same row. Never updates stored rows; applying the
+    result and rerunning adds nothing.
     """
     keys = list(keys)
+    rest = [c for c in incoming.columns if c not in keys]
     fresh = incoming.join(stored.select(*keys).distinct(), keys, "left_anti")
-    return fresh.dropDuplicates(keys)
+    best = fresh.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*incoming.columns)
 
 
 def series_slice(
