@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kestrel.sources.tables import ensure_checkpoint_dir
 
@@ -120,3 +121,50 @@ def with_global_position(df: DataFrame, order: Sequence[str], out: str = "pos",
         .withColumn(out, F.col("_scan_off") + local)
         .drop("_scan_mid", "_scan_part", "_scan_off")
     )
+
+
+def with_global_running_sums(
+    df: DataFrame, order: Sequence[str], cols: Sequence[str], prefix: str = "cum_", partitions: int | None = None
+) -> DataFrame:
+    """Add ``<prefix><c>``: the sum of ``c`` over all rows up to and including this one in
+    the total order ``order`` (rows equal on ``order`` are summed in an unspecified order).
+
+    Range partitions are scanned locally, checkpointed, and shifted by the totals of the
+    partitions before them (one row per partition, broadcast).
+    """
+    order = _cols(order)
+    cols = list(cols)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    schema = T.StructType(
+        list(ordered.schema.fields)
+        + [T.StructField(f"_loc_{c}", T.DoubleType()) for c in cols]
+        + [T.StructField("_scan_part", T.IntegerType())]
+    )
+
+    def scan(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        carry = {c: 0.0 for c in cols}
+        for pdf in batches:
+            for c in cols:
+                s = pdf[c].astype("float64").fillna(0.0).cumsum() + carry[c]
+                if len(s):
+                    carry[c] = float(s.iloc[-1])
+                pdf[f"_loc_{c}"] = s
+            pdf["_scan_part"] = part
+            yield pdf
+
+    local = ordered.mapInPandas(scan, schema).checkpoint(eager=True)
+    totals = local.groupBy("_scan_part").agg(*[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_scan_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_scan_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0.0)).alias(f"_o_{c}") for c in cols]
+    )
+    out = local.join(F.broadcast(offsets), "_scan_part")
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_loc_{c}") + F.col(f"_o_{c}"))
+    return out.drop("_scan_part", *[f"_loc_{c}" for c in cols], *[f"_o_{c}" for c in cols])
