@@ -168,3 +168,30 @@ def with_global_running_sums(
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_loc_{c}") + F.col(f"_o_{c}"))
     return out.drop("_scan_part", *[f"_loc_{c}" for c in cols], *[f"_o_{c}" for c in cols])
+
+
+def with_running_sums(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    cols: Sequence[str],
+    bucket: Column,
+    prefix: str = "cum_",
+) -> DataFrame:
+    """Add ``<prefix><c>`` = sum of ``c`` over the key's rows up to and including this one
+    in ``order``. ``bucket`` must be non-decreasing in ``order`` within a key."""
+    keys = _cols(keys)
+    base = df.withColumn(_BKT, bucket)
+    inside = Window.partitionBy(*keys, _BKT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base
+    for c in cols:
+        local = local.withColumn(f"_scan_l_{c}", F.sum(c).over(inside))
+    totals = base.groupBy(*keys, _BKT).agg(*[F.sum(c).alias(f"_scan_t_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *keys, _BKT, *[F.coalesce(F.sum(f"_scan_t_{c}").over(before), F.lit(0)).alias(f"_scan_c_{c}") for c in cols]
+    )
+    out = local.join(carry, [*keys, _BKT])
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.col(f"_scan_c_{c}") + F.col(f"_scan_l_{c}"))
+    return out.drop(_BKT, *[f"_scan_l_{c}" for c in cols], *[f"_scan_c_{c}" for c in cols])
