@@ -22,3 +22,113 @@ def read_delimited(
         name = F.col("_metadata.file_name")
         df = df.select(F.regexp_replace(name, r"\.[^.]*$", "").alias(tag_from_file), *schema.fieldNames())
     return df
+
+
+def read_feature_table(spark: SparkSession, path: str, sep: str = "\t", add_bias: bool = False) -> DataFrame:
+    """Delimited numeric lines to ``(features array<double>, label double)``; the label is the
+    last field and ``add_bias`` prepends 1.0. Every line must have the same number of
+    fields (taken from the data); otherwise this raises."""
+    fields = F.split(F.col("value"), sep, -1)
+    rows = spark.read.text(path).where(F.col("value") != "").select(fields.alias("f"))
+    widths = rows.agg(F.min(F.size("f")).alias("lo"), F.max(F.size("f")).alias("hi")).first()
+    if widths["lo"] is None:
+        return spark.createDataFrame([], "features array<double>, label double")
+    if widths["lo"] != widths["hi"]:
+        raise ValueError(f"lines have between {widths['lo']} and {widths['hi']} fields")
+    width = int(widths["lo"])
+    nums = F.transform(F.col("f"), lambda v: v.cast("double"))
+    feats = F.slice(nums, 1, width - 1)
+    if add_bias:
+        feats = F.concat(F.array(F.lit(1.0)), feats)
+    return rows.select(feats.alias("features"), F.element_at(nums, width).alias("label"))
+
+
+def read_text_corpus(spark: SparkSession, root: str, extension: str = ".txt", charset: str = "UTF-8",
+                     labels: dict[str, int] | None = None) -> DataFrame:
+    """One row per file under ``root`` (recursively) with the given extension:
+    ``(path, name, folder, text)``, or with ``labels`` (top folder name -> label) also
+    ``label``. Files are decoded with ``charset``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{extension}")
+        .load(root)
+        .select("path", "content")
+    )
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.rstrip("/").split(":")[-1]) + "/", "")
+    out = files.select(
+        "path",
+        F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("name"),
+        F.regexp_extract(rel, r"^([^/]+)/", 1).alias("folder"),
+        F.decode(F.col("content"), charset).alias("text"),
+    )
+    if labels:
+        lab = F.lit(None).cast("int")
+        for folder, value in labels.items():
+            lab = F.when(F.col("folder") == folder, F.lit(value)).otherwise(lab)
+        out = out.withColumn("label", lab)
+    return out
+
+
+def _escape(s: str) -> str:
+    import re
+
+    return re.escape(s)
+
+
+def read_bitmaps(spark: SparkSession, root: str, extension: str = ".txt") -> DataFrame:
+    """Text bitmaps (lines of 0/1 characters) to row-major pixel vectors. The file name
+    ``<label>_<id>.txt`` gives the label and the id: ``(id, label, pixels array<double>)``."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{extension}")
+        .load(root)
+    )
+    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
+    digits = F.regexp_extract_all(F.decode(F.col("content"), "UTF-8"), F.lit("[01]"), 0)
+    return files.select(
+        F.regexp_extract(name, r"_(\d+)\.", 1).cast("long").alias("id"),
+        F.regexp_extract(name, r"^([^_]+)_", 1).cast("int").alias("label"),
+        F.transform(digits, lambda d: d.cast("double")).alias("pixels"),
+    )
+
+
+_INT = r"^[+-]?[0-9]+$"
+
+
+def load_with_rejects(
+    spark: SparkSession, path: str, schema: T.StructType, quarantine_path: str, sep: str = "\t",
+    max_reject_share: float = 0.05, checks: dict[str, tuple[int, int]] | None = None,
+) -> DataFrame:
+    """Load delimited integer records, setting malformed lines aside.
+
+    A line is bad if it does not have exactly one field per schema column, a field is not
+    a base-10 integer, or a value is outside its ``checks`` range. Bad lines go to
+    ``quarantine_path`` with the raw line and a reason. If bad lines exceed
+    ``max_reject_share`` of all lines the load fails and nothing is returned.
+    """
+    names = schema.fieldNames()
+    f = F.split(F.col("value"), sep, -1)
+    parsed = spark.read.text(path).select(F.col("value").alias("line"), f.alias("f"))
+    reason = F.when(F.size("f") != len(names), F.lit(f"expected {len(names)} fields"))
+    for i, name in enumerate(names):
+        reason = reason.when(~F.coalesce(F.get(F.col("f"), i), F.lit("")).rlike(_INT), F.lit(f"{name} is not an integer"))
+    for name, (lo, hi) in (checks or {}).items():
+        i = names.index(name)
+        v = F.get(F.col("f"), i).try_cast("long")
+        reason = reason.when((v < lo) | (v > hi), F.lit(f"{name} outside {lo}..{hi}"))
+    typed = parsed.select(
+        "line", reason.alias("reason"),
+        *[F.get(F.col("f"), i).try_cast(fld.dataType).alias(fld.name) for i, fld in enumerate(schema.fields)],
+    )
+    from kestrel.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    typed = typed.checkpoint(eager=True)
+    counts = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
+    n, bad = int(counts["n"]), int(counts["bad"])
+    if n and bad > max_reject_share * n:
+        raise ValueError(f"{bad} of {n} lines rejected, above the limit of {max_reject_share:.0%}")
+    typed.where(F.col("reason").isNotNull()).select("line", "reason").write.mode("overwrite").parquet(quarantine_path)
+    return typed.where(F.col("reason").isNull()).select(*names)
