@@ -65,9 +65,13 @@ def load_top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_holders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` holders per security and report date by shares (null shares last), then
-    holder and vendor rank; exact repeated rows count once."""
+    holder and vendor rank; exact repeated rows count once. Rows equal on all three are
+    ordered by their remaining columns so the numbering is reproducible."""
     holders = read_table(spark, data_dir, "holders").distinct()
-    w = Window.partitionBy("code", "stat_date").orderBy(F.desc_nulls_last("shares"), F.asc("holder"), F.asc("seqno"))
+    w = Window.partitionBy("code", "stat_date").orderBy(
+        F.desc_nulls_last("shares"), F.asc_nulls_last("holder"), F.asc_nulls_last("seqno"),
+        F.asc_nulls_last("percent"), F.asc_nulls_last("up_and_down"), F.asc_nulls_last("ud_percent"),
+    )
     return (
         holders.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
@@ -117,7 +121,8 @@ SELECT stat_date, code, seqno, holder, shares, percent, up_and_down, ud_percent
   FROM fresh) WHERE rn = 1"""
 
 TOP_HOLDERS_SQL = """WITH d AS (SELECT DISTINCT * FROM holders),
-r AS (SELECT *, row_number() OVER (PARTITION BY code, stat_date ORDER BY shares DESC NULLS LAST, holder, seqno) AS rank FROM d)
+r AS (SELECT *, row_number() OVER (PARTITION BY code, stat_date ORDER BY shares DESC NULLS LAST, holder NULLS LAST,
+        seqno NULLS LAST, percent NULLS LAST, up_and_down NULLS LAST, ud_percent NULLS LAST) AS rank FROM d)
 SELECT code, stat_date, CAST(rank AS INTEGER) AS rank, holder, shares, percent FROM r WHERE rank <= 10"""
 
 SERIES_SLICE_SQL = """SELECT code, tran_date, close FROM bars

@@ -108,8 +108,15 @@ def test_far_late_reading_is_dropped(spark, scratch):
 def test_mail_stream_in_batches(spark, data_dir, scratch):
     src = f"{scratch}/mail"
     table = f"{data_dir}/mail_fields.parquet"
-    # every row of one message lands in the same file: split by message id order
-    _chunks(table, src, ["msg_id", "field", "seq"], 3, 0, 3)
+    # every row of one message lands in the same file: three files by message id
+    t = pq.read_table(table)
+    ids = sorted(set(t.column("msg_id").to_pylist()))
+    os.makedirs(src)
+    for i in range(3):
+        part = set(ids[i::3])
+        mask = [m in part for m in t.column("msg_id").to_pylist()]
+        pq.write_table(t.filter(mask), f"{src}/chunk_{i}.parquet")
+        time.sleep(1.1)
     for _ in range(2):
         _run(jobs.mail_ingest(spark, src, f"{scratch}/box", f"{scratch}/marks", f"{scratch}/ck", St.MAIL_INITIAL_MARK))
     box = spark.read.parquet(f"{scratch}/box").drop("batch")
