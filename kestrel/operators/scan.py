@@ -46,7 +46,9 @@ def with_running_product(
     base = df.withColumn(_BKT, bucket).withColumn("_scan_f", factor)
     inside = Window.partitionBy(*keys, _BKT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = base.withColumn("_scan_local", F.product("_scan_f").over(inside))
-    totals = base.groupBy(*keys, _BKT).agg(F.product("_scan_f").alias("_scan_tot"))
+    # the bucket total is the running value at the bucket's last row; taking it from the
+    # windowed rows keeps one shuffle for both uses
+    totals = local.groupBy(*keys, _BKT).agg(F.max_by("_scan_local", F.col(order)).alias("_scan_tot"))
     before = Window.partitionBy(*keys).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, _BKT, F.coalesce(F.product("_scan_tot").over(before), F.lit(1.0)).alias("_scan_carry")
@@ -73,7 +75,7 @@ def with_next(
     nxt = base
     for c in [order, *cols]:
         nxt = nxt.withColumn(f"_scan_n_{c}", F.lead(c).over(inside))
-    firsts = base.groupBy(*keys, _BKT).agg(
+    firsts = nxt.groupBy(*keys, _BKT).agg(
         F.min_by(F.struct(*[F.col(c) for c in [order, *cols]]), F.col(order)).alias("_scan_first")
     )
     following = Window.partitionBy(*keys).orderBy(_BKT)
@@ -186,7 +188,7 @@ def with_running_sums(
     local = base
     for c in cols:
         local = local.withColumn(f"_scan_l_{c}", F.sum(c).over(inside))
-    totals = base.groupBy(*keys, _BKT).agg(*[F.sum(c).alias(f"_scan_t_{c}") for c in cols])
+    totals = local.groupBy(*keys, _BKT).agg(*[F.max_by(f"_scan_l_{c}", F.col(order)).alias(f"_scan_t_{c}") for c in cols])
     before = Window.partitionBy(*keys).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *keys, _BKT, *[F.coalesce(F.sum(f"_scan_t_{c}").over(before), F.lit(0)).alias(f"_scan_c_{c}") for c in cols]

@@ -73,24 +73,17 @@ def fill_daily_gaps(
     the last observation. ``series`` must have one row per (key, date).
     """
     nxt = with_next(series.select(key, date, value), [key], date, [value], month_bucket(date))
-    observed = nxt.select(key, date, value, F.lit(False).alias("filled"))
-    gaps = nxt.where(F.datediff(F.col(f"next_{date}"), F.col(date)) > 1)
-    span = F.datediff(F.col(f"next_{date}"), F.col(date))
-    days = F.sequence(F.lit(1), span - 1)
-    filled = gaps.select(
+    span = F.coalesce(F.datediff(F.col(f"next_{date}"), F.col(date)), F.lit(1))
+    # offset 0 is the observed day itself; offsets 1..span-1 are the missing days after it
+    rows = nxt.select(key, date, value, F.col(f"next_{value}").alias("_vb"), span.alias("_span"),
+                      F.explode(F.sequence(F.lit(0), span - 1)).alias("_k"))
+    interp = F.col(value) + (F.col("_vb") - F.col(value)) * F.col("_k") / F.col("_span")
+    return rows.select(
         key,
-        F.col(date).alias("_a"),
-        F.col(value).alias("_va"),
-        F.col(f"next_{value}").alias("_vb"),
-        span.alias("_span"),
-        F.explode(days).alias("_k"),
-    ).select(
-        key,
-        F.date_add(F.col("_a"), F.col("_k")).alias(date),
-        (F.col("_va") + (F.col("_vb") - F.col("_va")) * F.col("_k") / F.col("_span")).alias(value),
-        F.lit(True).alias("filled"),
+        F.date_add(F.col(date), F.col("_k")).alias(date),
+        F.when(F.col("_k") == 0, F.col(value)).otherwise(interp).alias(value),
+        (F.col("_k") > 0).alias("filled"),
     )
-    return observed.unionByName(filled)
 
 
 def rebase_trailing(
