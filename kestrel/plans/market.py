@@ -32,24 +32,47 @@ def new_bars(stored: DataFrame, incoming: DataFrame, as_of: dt.date) -> DataFram
     return S.insert_if_absent(stored, fresh, BAR_KEY)
 
 
-def sync_bar_store(spark: SparkSession, landed_path: str, store_path: str, as_of: dt.date) -> DataFrame:
-    """Read landed bar files with the declared schema, append new bars to the store
-    (partitioned by code) and return the appended rows. Rerunning appends nothing,
-    so a stopped run resumes from the marks already stored."""
-    landed = spark.read.schema(schemas.BARS).parquet(landed_path)
+def _stored(spark: SparkSession, store_path: str, schema) -> DataFrame:
+    """The store's rows, or an empty table when nothing has been stored yet."""
     try:
-        stored = spark.read.schema(schemas.BARS).parquet(store_path)
+        stored = spark.read.schema(schema).parquet(store_path)
         stored.limit(1).count()
-    except Exception:  # no store yet: every code starts from its default mark
-        stored = spark.createDataFrame([], schemas.BARS)
-    fresh = new_bars(stored, landed, as_of)
-    staged = f"{store_path.rstrip('/')}_staged"
+        return stored
+    except Exception:  # no store yet
+        return spark.createDataFrame([], schema)
+
+
+def append_new(spark: SparkSession, fresh: DataFrame, store_path: str, schema, key: str, order: str) -> DataFrame:
+    """Stage ``fresh`` in a new folder, append it to the store (rows of one ``key`` together,
+    in ``order``) and return the staged rows. Staging first keeps the store out of the plan
+    that computes the new rows."""
+    from kestrel.sources.tables import fresh_path
+
+    staged = fresh_path(spark, "staged")
     fresh.write.mode("overwrite").parquet(staged)
-    appended = spark.read.schema(schemas.BARS).parquet(staged)
-    appended.repartition("code").sortWithinPartitions("code", "tran_date").write.mode("append").parquet(store_path)
+    appended = spark.read.schema(schema).parquet(staged)
+    appended.repartition(key).sortWithinPartitions(key, order).write.mode("append").parquet(store_path)
     return appended
 
 
+def sync_bar_store(spark: SparkSession, landed_path: str, store_path: str, as_of: dt.date) -> DataFrame:
+    """Read landed bar files with the declared schema, append new bars to the store and
+    return the appended rows. Rerunning appends nothing, so a stopped run resumes from the
+    marks already stored."""
+    landed = spark.read.schema(schemas.BARS).parquet(landed_path)
+    stored = _stored(spark, store_path, schemas.BARS)
+    return append_new(spark, new_bars(stored, landed, as_of), store_path, schemas.BARS, "code", "tran_date")
+
+
+def load_holder_store(spark: SparkSession, extracts_path: str, store_path: str) -> DataFrame:
+    """Read vendor holder extracts with the declared schema and append every (report date,
+    code, rank) not yet stored; safe to rerun after a stop."""
+    incoming = spark.read.schema(schemas.HOLDERS).parquet(extracts_path)
+    stored = _stored(spark, store_path, schemas.HOLDERS)
+    fresh = S.insert_if_absent(stored, incoming, HOLDER_KEY)
+    return append_new(spark, fresh, store_path, schemas.HOLDERS, "code", "stat_date")
+
+
 def sync_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars to append to a store holding everything up to 2024-06-30."""
     stored, incoming = _split(read_table(spark, data_dir, "bars"), "tran_date")

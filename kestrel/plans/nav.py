@@ -86,6 +86,27 @@ def sync_nav_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.clean_points(fresh).select("code", "rpt_date", "value", "fetched_at")
 
 
+def sync_point_store(spark: SparkSession, landed_path: str, store_path: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Append newly scraped points to the per-product store (partitioned by code, each
+    code's points in date order): only dates after the code's last stored date, latest
+    fetch per date. Returns the appended points; a rerun appends nothing."""
+    from kestrel.sources.stores import append_series
+    from kestrel.sources.tables import fresh_path
+
+    landed = spark.read.schema(schemas.NAV_POINTS).parquet(landed_path)
+    try:
+        stored = spark.read.parquet(store_path).select(*schemas.NAV_POINTS.fieldNames())
+        stored.limit(1).count()
+    except Exception:  # no store yet
+        stored = spark.createDataFrame([], schemas.NAV_POINTS)
+    fresh = S.clean_points(S.incremental_sync(stored, landed, S.default_mark(as_of), date="rpt_date"))
+    staged = fresh_path(spark, "staged-points")
+    fresh.select(*schemas.NAV_POINTS.fieldNames()).write.mode("overwrite").parquet(staged)
+    appended = spark.read.schema(schemas.NAV_POINTS).parquet(staged)
+    append_series(appended, store_path, "code", "rpt_date")
+    return appended
+
+
 def latest_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last reported date and value per listed product (1.0 when it has no points)."""
     products = read_table(spark, data_dir, "products")
