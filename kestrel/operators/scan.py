@@ -197,3 +197,19 @@ def with_running_sums(
     for c in cols:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_scan_c_{c}") + F.col(f"_scan_l_{c}"))
     return out.drop(_BKT, *[f"_scan_l_{c}" for c in cols], *[f"_scan_c_{c}" for c in cols])
+
+
+def with_running_max(df: DataFrame, keys: Sequence[str], order: str, col: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out`` = the largest ``col`` over each key's rows up to and including this one."""
+    keys = _cols(keys)
+    base = df.withColumn(_BKT, bucket)
+    inside = Window.partitionBy(*keys, _BKT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumn("_scan_lmax", F.max(col).over(inside))
+    totals = local.groupBy(*keys, _BKT).agg(F.max("_scan_lmax").alias("_scan_tmax"))
+    before = Window.partitionBy(*keys).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, _BKT, F.max("_scan_tmax").over(before).alias("_scan_cmax"))
+    return (
+        local.join(carry, [*keys, _BKT])
+        .withColumn(out, F.greatest(F.col("_scan_lmax"), F.col("_scan_cmax")))
+        .drop(_BKT, "_scan_lmax", "_scan_cmax")
+    )

@@ -40,6 +40,23 @@ def nav_report_frame(products: DataFrame, points: DataFrame, as_of: dt.date = AS
     )
 
 
+def nav_drawdown(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Largest peak-to-trough fall of each watched product's daily NAV within each trailing
+    horizon: ``max_drawdown = min(nav / running peak - 1)`` over the horizon's days, with the
+    day it is reached (ties: earliest) and the horizon's final NAV relative to its peak."""
+    from kestrel.operators.scan import with_running_max
+
+    daily = nav_series(read_table(spark, data_dir, "products"), read_table(spark, data_dir, "nav_points"))
+    start = F.date_sub(F.lit(as_of).cast("date"), F.col("horizon"))
+    rows = daily.withColumn("horizon", F.explode(F.array(*[F.lit(int(h)) for h in S.HORIZONS]))).where(F.col("rpt_date") >= start)
+    peaked = with_running_max(rows, ["code", "horizon"], "rpt_date", "nav", "peak", S.month_bucket("rpt_date"))
+    dd = peaked.withColumn("dd", F.when(F.col("peak") > 0, F.col("nav") / F.col("peak") - 1.0))
+    return dd.groupBy("code", "horizon").agg(
+        F.min(F.struct("dd", "rpt_date")).alias("_w"), F.max(F.struct("rpt_date", "dd")).alias("_l")
+    ).select("code", F.col("horizon").cast("int").alias("horizon"), F.col("_w.dd").alias("max_drawdown"),
+             F.col("_w.rpt_date").alias("trough_date"), F.col("_l.dd").alias("last_drawdown"))
+
+
 def run_nav_report(
     spark: SparkSession, products_path: str, points_path: str, as_of: dt.date, out_dir: str
 ) -> DataFrame:
@@ -228,3 +245,19 @@ kept AS (SELECT f.code, f.rpt_date, f.v, h.horizon FROM filled f, hz h
 based AS (SELECT *, first_value(v) OVER (PARTITION BY code, horizon ORDER BY rpt_date) AS base FROM kept)
 SELECT code, CAST(horizon AS INTEGER) AS horizon, rpt_date, v AS nav,
   CASE WHEN base <> 0 THEN v / base END AS rebased FROM based"""
+
+NAV_DRAWDOWN_SQL = f"""WITH {_CLEAN_SQL}, {_TYPES_SQL},
+nav AS (
+  SELECT c.code, c.rpt_date,
+    CASE WHEN t.value_type = 'net_value' THEN c.value
+         ELSE exp(sum(ln(1 + c.value / 10000)) OVER (PARTITION BY c.code ORDER BY c.rpt_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS nav
+  FROM clean c JOIN types t ON c.code = t.code WHERE t.watched),
+{_fill_sql('nav', 'nav')},
+hz AS (SELECT unnest([366, 181, 61, 31]) AS horizon),
+kept AS (SELECT f.code, f.rpt_date, f.v, h.horizon FROM filled f, hz h WHERE f.rpt_date >= DATE '2025-01-01' - h.horizon),
+pk AS (SELECT *, max(v) OVER (PARTITION BY code, horizon ORDER BY rpt_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM kept),
+dd AS (SELECT *, CASE WHEN peak > 0 THEN v / peak - 1 END AS d FROM pk)
+SELECT code, CAST(horizon AS INTEGER) AS horizon, min(d) AS max_drawdown, arg_min(rpt_date, (d, rpt_date)) AS trough_date,
+       arg_max(d, rpt_date) AS last_drawdown
+FROM dd GROUP BY code, horizon"""

@@ -18,3 +18,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
+
+
+def test_drawdown_matches_reference_sql(spark, data_dir):
+    assert_matches(nav.nav_drawdown(spark, data_dir), data_dir, nav.NAV_DRAWDOWN_SQL)
+
+
+def test_running_max_across_buckets(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.scan import with_running_max
+
+    # made-up series spanning three months with the peak in the first
+    rows = [("A", dt.date(2024, 1, 5), 3.0), ("A", dt.date(2024, 2, 1), 1.0), ("A", dt.date(2024, 3, 9), 2.0), ("B", dt.date(2024, 2, 2), 5.0)]
+    df = spark.createDataFrame(rows, "code string, d date, v double")
+    out = {(r.code, r.d): r.m for r in with_running_max(df, ["code"], "d", "v", "m", F.trunc("d", "month")).collect()}
+    assert out[("A", dt.date(2024, 3, 9))] == 3.0 and out[("B", dt.date(2024, 2, 2))] == 5.0
