@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.sources.tables import spread
+
 # Statement that defines a function: optional leading /** ... **/ comment, CREATE [OR REPLACE]
 # FUNCTION, then a name of word characters and dots followed by "(".
 FUNCTION_DDL = r"(?is)^\s*(?:/\*\*.*?\*\*/\s*)?create\s+(?:or\s+replace\s+)?function\s+([\w.]+)\s*\("
@@ -49,8 +51,9 @@ def function_changes(log: DataFrame, start: dt.datetime, schemas: Sequence[str],
     one row per (schema, function, day) with the last time and user."""
     name = F.regexp_extract(F.col("logdebug"), FUNCTION_DDL, 1)
     parts = F.split(F.col("_name"), r"\.", -1)
+    recent = log.where((F.col("logtime") >= F.lit(start).cast("timestamp_ntz")) & F.col("logdebug").isNotNull())
     found = (
-        log.where((F.col("logtime") >= F.lit(start).cast("timestamp_ntz")) & F.col("logdebug").isNotNull())
+        spread(recent.select("logtime", "loguser", "logdebug"))
         .select("logtime", "loguser", name.alias("_name"))
         .where(F.col("_name") != "")
         .where(F.size(parts) <= 2)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import words as Wd
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     return docs.join(labels, "doc_id")
 
@@ -24,7 +24,7 @@ def _held_out() -> F.Column:
 
 def tokenize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lower-case word tokens of all documents with document and occurrence counts."""
-    counts = Wd.term_counts(read_table(spark, data_dir, "documents"))
+    counts = Wd.term_counts(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
     return Wd.vocabulary(counts).select("term", "n_docs", F.col("n_occurrences").cast("long").alias("n_occurrences"))
 
 

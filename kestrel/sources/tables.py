@@ -46,3 +46,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     storage_root(spark)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's default
+    parallelism) before CPU-heavy per-row work. Inputs that already arrive in enough splits
+    are returned unchanged, so large tables are not shuffled for this.
+
+    Use it on scans (and filters or projections of them): counting the partitions of a plan
+    with a shuffle would run that shuffle first."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
