@@ -17,21 +17,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. When it is unset and Spark
-    runs in local mode (one machine, so a local folder is shared by every task),
-    a fresh folder is created and registered as the checkpoint folder. On a
-    cluster an unset value is an error: a machine-local folder would not survive
-    the loss of an executor.
+    This is the cluster's ``spark.checkpoint.dir`` (registered with the SparkContext if it
+    is not yet). When it is unset and Spark runs in local mode (one machine, so a local
+    folder is shared by every task), a fresh folder is created and registered as the
+    checkpoint folder. On a cluster an unset value is an error: a machine-local folder would
+    not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="kestrel-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+        configured = tempfile.mkdtemp(prefix="kestrel-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

@@ -79,3 +79,12 @@ def test_copy_layout_inventory_export(spark, scratch):
     assert sorted(back.collect(), key=key) == sorted(a.collect(), key=key)
     stores.export_csv(spark, {"a": a.limit(1)}, [], f"{scratch}/csv")
     assert spark.read.csv(f"{scratch}/csv/a").count() == 1
+
+
+def test_storage_root_uses_the_context_folder(spark):
+    from kestrel.sources.tables import fresh_path, storage_root
+
+    root = storage_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
+    assert a != b and a.startswith(root)
