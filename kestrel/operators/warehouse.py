@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.sources.tables import spread
+from kestrel.functions import wall_clock
 
 # Statement that defines a function: optional leading /** ... **/ comment, CREATE [OR REPLACE]
 # FUNCTION, then a name of word characters and dots followed by "(".
@@ -25,7 +26,7 @@ def table_changes(
     """CREATE/ALTER events on tables after ``start`` in allowed schemas, partition children
     excluded; one row per (schema, table, day) with the last event and the event count."""
     kept = events.where(
-        (F.col("statime") > F.lit(start).cast("timestamp_ntz"))
+        (F.col("statime") > wall_clock(start))
         & (F.col("classname") == "pg_class")
         & (F.col("subtype") == "TABLE")
         & F.col("actionname").isin(list(actions))
@@ -51,7 +52,7 @@ def function_changes(log: DataFrame, start: dt.datetime, schemas: Sequence[str],
     one row per (schema, function, day) with the last time and user."""
     name = F.regexp_extract(F.col("logdebug"), FUNCTION_DDL, 1)
     parts = F.split(F.col("_name"), r"\.", -1)
-    recent = log.where((F.col("logtime") >= F.lit(start).cast("timestamp_ntz")) & F.col("logdebug").isNotNull())
+    recent = log.where((F.col("logtime") >= wall_clock(start)) & F.col("logdebug").isNotNull())
     found = (
         spread(recent.select("logtime", "loguser", "logdebug"))
         .select("logtime", "loguser", name.alias("_name"))
@@ -84,8 +85,8 @@ def _day_range(col: Column, dtype: T.DataType, first: dt.date, last: dt.date) ->
     if isinstance(dtype, T.DateType):
         return col.between(F.lit(first), F.lit(last))
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    lo = F.lit(dt.datetime.combine(first, dt.time())).cast(dtype.simpleString())
-    hi = F.lit(end).cast(dtype.simpleString())
+    lo = F.lit(dt.datetime.combine(first, dt.time()).isoformat(sep=" ")).cast(dtype.simpleString())
+    hi = F.lit(end.isoformat(sep=" ")).cast(dtype.simpleString())
     return (col >= lo) & (col < hi)
 
 

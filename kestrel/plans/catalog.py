@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.sources import stores
 from kestrel.sources.tables import fresh_path, read_table
+from kestrel.functions import wall_clock
 
 # The twelve landed tables of the warehouse.
 LANDED = ("bars", "holders", "products", "nav_points", "host_metrics", "table_events", "query_log",
@@ -22,7 +23,7 @@ def copy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the landed tables whose names start with 'h' or 'n', with their row filters."""
     tables = {t: read_table(spark, data_dir, t) for t in LANDED}
     filters = {
-        "host_metrics": F.col("ctime") < F.lit(dt.datetime(2024, 6, 3, 12, 0, 0)).cast("timestamp_ntz"),
+        "host_metrics": F.col("ctime") < wall_clock(dt.datetime(2024, 6, 3, 12, 0, 0)),
         "nav_points": F.col("rpt_date") >= F.lit(dt.date(2099, 1, 1)),
     }
     return stores.copy_tables(spark, tables, COPY_PATTERN, filters, fresh_path(spark, "copies"))

@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kestrel.operators import extract as X
 from kestrel.operators import warehouse as W
 from kestrel.sources import schemas
+from kestrel.functions import wall_clock
 
 ACCEPTED_SCHEMA = "code string, rpt_date date, value double, fetched_at timestamp_ntz"
 COMPOUNDED_SCHEMA = "code string, rpt_date date, income double, nav double"
@@ -129,7 +130,7 @@ def mail_ingest(spark: SparkSession, source: str, mailbox: str, marks: str, chec
     ``initial_mark`` and not yet in the mailbox are appended. The highest receive time
     loaded so far is saved per batch under ``marks``."""
     fields = file_stream(spark, schemas.MAIL_FIELDS, source, files)
-    mark = F.lit(initial_mark).cast("timestamp_ntz")
+    mark = wall_clock(initial_mark)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         msgs = X.normalize_messages(batch).where(F.col("receive_time") > mark)
