@@ -184,7 +184,7 @@ def compare_with(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: s
         return pmf.where(F.lit(False)).groupBy(*keys).agg(
             *[F.lit(0.0).alias(c) for c in ("p_less", "p_equal", "p_greater")]
         )
-    joined = pmf.join(F.broadcast(table), F.col(value) == F.col("_a"))
+    joined = pmf.join(bounded(table, max_support, "the distinct values compared"), F.col(value) == F.col("_a"))
     return joined.groupBy(*keys).agg(
         F.sum(F.col(prob) * (F.lit(float(total_b)) - F.col("_le"))).alias("p_less"),
         F.sum(F.col(prob) * F.col("_eq")).alias("p_equal"),

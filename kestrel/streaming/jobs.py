@@ -117,7 +117,7 @@ def nav_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str, ava
 def compound_nav(spark: SparkSession, source: str, revenue_codes: DataFrame, sink: str, checkpoint: str,
                  available_now: bool = True, files: str = "*.parquet") -> StreamingQuery:
     """Streaming NAV compounding of income products, carrying each code's mark and last NAV."""
-    pts = file_stream(spark, schemas.NAV_POINTS, source, files).join(F.broadcast(revenue_codes.select("code")), "code")
+    pts = file_stream(spark, schemas.NAV_POINTS, source, files).join(revenue_codes.select("code"), "code")
     out = pts.groupBy("code").applyInPandasWithState(
         _compound_state, COMPOUNDED_SCHEMA, "mark timestamp, nav double", "append", GroupStateTimeout.NoTimeout
     )
@@ -197,7 +197,7 @@ def cluster_load(spark: SparkSession, source: str, roles: DataFrame, sink: str,
     """Per tick and host the largest CPU reading, joined to static host roles; the load
     summary per tick is built from the sink by ``cluster_load_view``."""
     src = _event_time(file_stream(spark, schemas.HOST_METRICS, source, files))
-    joined = src.withWatermark("_et", lateness_delay(lateness_minutes)).join(F.broadcast(roles), "hostname", "left")
+    joined = src.withWatermark("_et", lateness_delay(lateness_minutes)).join(roles, "hostname", "left")
     agg = joined.groupBy(F.window("_et", tick).alias("w"), "hostname").agg(
         F.max("cpu_user").alias("cpu"), F.max(F.coalesce(F.col("role"), F.lit("worker"))).alias("role")
     )
