@@ -154,21 +154,34 @@ def count_violations(table: DataFrame, kind: str, cols: Sequence[str], parent: D
     raise ValueError(f"unknown constraint kind {kind}")
 
 
+def _does_not_fit(column: str, target: str) -> Column:
+    t = target.strip().lower()
+    v = F.col(column)
+    if t.startswith("varchar("):
+        return F.octet_length(v) > int(t[len("varchar("):-1])
+    return v.isNotNull() & v.try_cast(t).isNull()
+
+
+def type_fits(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
+    """One pass over ``df`` for several ``(column, target)`` rules:
+    ``(column_name, target, n_values, n_not_fit)`` per rule."""
+    aggs = []
+    for i, (column, target) in enumerate(rules):
+        aggs += [F.count(F.col(column)).alias(f"_v{i}"), F.count_if(_does_not_fit(column, target)).alias(f"_b{i}")]
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("target"), F.col(f"_v{i}").alias("n_values"),
+                 F.col(f"_b{i}").alias("n_not_fit"))
+        for i, (c, t) in enumerate(rules)
+    ])
+    return df.agg(*aggs).select(F.inline(rows))
+
+
 def type_fit(df: DataFrame, column: str, target: str) -> DataFrame:
     """Count non-null values of ``column`` and those that do not fit ``target``.
 
     ``varchar(n)`` limits are UTF-8 bytes; ``decimal(p,s)`` must hold the value rounded to s places.
     """
-    t = target.strip().lower()
-    v = F.col(column)
-    if t.startswith("varchar("):
-        n = int(t[len("varchar("):-1])
-        bad = F.octet_length(v) > n
-    elif t.startswith("decimal("):
-        bad = v.isNotNull() & v.try_cast(t).isNull()
-    else:
-        bad = v.isNotNull() & v.try_cast(t).isNull()
-    return df.agg(F.count(v).alias("n_values"), F.count_if(bad).alias("n_not_fit"))
+    return type_fits(df, [(column, target)]).select("n_values", "n_not_fit")
 
 
 def host_load(readings: DataFrame, coordinator: str = "cdw", time_col: str = "ctime") -> DataFrame:

@@ -95,13 +95,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per narrowing rule: non-null values and values that no longer fit the target type."""
-    out = None
+    """Per narrowing rule: non-null values and values that no longer fit the target type
+    (one pass per table for all of its rules)."""
+    by_table: dict[str, list[tuple[str, str]]] = {}
     for table, column, target in TYPE_RULES:
-        v = W.type_fit(read_table(spark, data_dir, table), column, target).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(target).alias("target"),
-            "n_values", "n_not_fit",
-        )
+        by_table.setdefault(table, []).append((column, target))
+    out = None
+    for table, rules in by_table.items():
+        v = W.type_fits(read_table(spark, data_dir, table), rules).select(F.lit(table).alias("table_name"), "*")
         out = v if out is None else out.unionByName(v)
     return out
 
