@@ -162,6 +162,37 @@ def _does_not_fit(column: str, target: str) -> Column:
     return v.isNotNull() & v.try_cast(t).isNull()
 
 
+def key_and_null_violations(table: DataFrame, key: Sequence[str], not_null: Sequence[Sequence[str]]) -> dict:
+    """One grouped pass over ``table`` for its primary key and not-null constraints.
+
+    Returns ``{"pk": n, ("not_null", cols): n, ...}``: key violations are rows whose key value
+    occurs on more than one row or has a null part; not-null violations are rows with a null.
+    """
+    key = list(key)
+    key_null = F.lit(False)
+    for c in key:
+        key_null = key_null | F.col(c).isNull()
+
+    def any_null(cols):
+        cond = F.lit(False)
+        for c in cols:
+            cond = cond | F.col(c).isNull()
+        return cond
+
+    groups = table.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(key_null).alias("_null"),
+        *[F.count_if(any_null(cols)).alias(f"_z{i}") for i, cols in enumerate(not_null)],
+    )
+    row = groups.agg(
+        F.coalesce(F.sum(F.when(F.col("_null") | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("pk"),
+        *[F.coalesce(F.sum(f"_z{i}"), F.lit(0)).alias(f"nn{i}") for i in range(len(not_null))],
+    ).first()
+    out = {"pk": int(row["pk"])}
+    for i, cols in enumerate(not_null):
+        out[("not_null", tuple(cols))] = int(row[f"nn{i}"])
+    return out
+
+
 def type_fits(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """One pass over ``df`` for several ``(column, target)`` rules:
     ``(column_name, target, n_values, n_not_fit)`` per rule."""

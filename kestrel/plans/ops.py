@@ -81,17 +81,31 @@ def partition_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violation counts of the declared not-null, key, unique and foreign-key constraints."""
-    out = None
-    for table, kind, cols, parent, parent_cols in CONSTRAINTS:
+    """Violation counts of the declared not-null, key, unique and foreign-key constraints.
+
+    A table's key and not-null constraints share one grouped pass; unique and foreign-key
+    constraints take one pass each."""
+    results: dict[tuple, int] = {}
+    tables = sorted({c[0] for c in CONSTRAINTS})
+    for table in tables:
         df = read_table(spark, data_dir, table)
-        par = read_table(spark, data_dir, parent) if parent else None
-        v = W.count_violations(df, kind, cols, par, parent_cols).select(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("kind"), F.lit(",".join(cols)).alias("columns"),
-            F.col("violations").cast("long").alias("violations"),
-        )
-        out = v if out is None else out.unionByName(v)
-    return out
+        mine = [c for c in CONSTRAINTS if c[0] == table]
+        pk = next((c for c in mine if c[1] == "pk"), None)
+        nn = [c for c in mine if c[1] == "not_null"]
+        if pk is not None:
+            found = W.key_and_null_violations(df, pk[2], [c[2] for c in nn])
+            results[(table, "pk", pk[2])] = found["pk"]
+            for c in nn:
+                results[(table, "not_null", c[2])] = found[("not_null", tuple(c[2]))]
+        else:
+            for c in nn:
+                results[(table, "not_null", c[2])] = int(W.count_violations(df, "not_null", c[2]).first()[0])
+        for _, kind, cols, parent, parent_cols in mine:
+            if kind in ("unique", "fk"):
+                par = read_table(spark, data_dir, parent) if parent else None
+                results[(table, kind, cols)] = int(W.count_violations(df, kind, cols, par, parent_cols).first()[0])
+    rows = [(t, k, ",".join(c), results[(t, k, c)]) for t, k, c, _, _ in CONSTRAINTS]
+    return spark.createDataFrame(rows, "table_name string, kind string, columns string, violations long")
 
 
 def migrate_types(spark: SparkSession, data_dir: str) -> DataFrame:
