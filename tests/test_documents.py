@@ -1,5 +1,9 @@
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
+from kestrel.operators import words as Wd
 from kestrel.plans import documents as Dc
 from tests.oracle import assert_matches
 
@@ -17,28 +21,19 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
 
 
-def test_posts_example(spark):
-    # the six short labelled posts of the classic word-model example (made up for the test)
-    from pyspark.sql import functions as F
-
-    from kestrel.operators import words as Wd
-
-    posts = [
-        "my dog has flea problems help please", "maybe not take him to dog park stupid",
-        "my dalmation is so cute I love him", "stop posting stupid worthless garbage",
-        "mr licks ate my steak how to stop him", "quit buying worthless dog food stupid",
+def test_word_model_against_counts(spark):
+    # notes made up for the test; the expected scores are counted here, token by token
+    notes = [
+        (1, "parcel arrived early thanks", 0), (2, "refund the broken kettle now", 1),
+        (3, "kettle works thanks again", 0), (4, "broken lid broken handle", 1), (5, "early refund", 0),
     ]
-    labels = [0, 1, 0, 1, 0, 1]
-    docs = spark.createDataFrame([(i + 1, t, l) for i, (t, l) in enumerate(zip(posts, labels))], "doc_id long, text string, label int")
-    from pyspark.sql import types as T
-
-    toks = F.split(F.lower("text"), " ")
-    counts = docs.select("doc_id", F.explode(toks).alias("term")).groupBy("doc_id", "term").count().withColumnRenamed("count", "n")
-    vocab = counts.select("term").distinct()
-    model = Wd.naive_bayes_fit(counts, docs, vocab)
-    assert model.first().prior == 0.5
-    rows = {r.term: r for r in model.collect()}
-    import math
-
-    assert math.isclose(rows["stupid"].logp1, math.log(4 / 21))
-    assert math.isclose(rows["stupid"].logp0, math.log(1 / 26))
+    docs = spark.createDataFrame(notes, "doc_id long, text string, label int")
+    counts = (docs.select("doc_id", F.explode(F.split("text", " ")).alias("term"))
+              .groupBy("doc_id", "term").count().withColumnRenamed("count", "n"))
+    model = {r.term: r for r in Wd.naive_bayes_fit(counts, docs, counts.select("term").distinct()).collect()}
+    tokens = {c: [w for _, text, label in notes if label == c for w in text.split()] for c in (0, 1)}
+    assert set(model) == set(tokens[0]) | set(tokens[1])
+    for term, row in model.items():
+        assert math.isclose(row.prior, 2 / 5)
+        assert math.isclose(row.logp0, math.log((1 + tokens[0].count(term)) / (2 + len(tokens[0]))))
+        assert math.isclose(row.logp1, math.log((1 + tokens[1].count(term)) / (2 + len(tokens[1]))))
