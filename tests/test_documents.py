@@ -22,7 +22,7 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
 
 
 def test_word_model_against_counts(spark):
-    # notes made up for the test; the expected scores are counted here, token by token
+    # notes made up for the test; the expected scores are counted here, each word once a note
     notes = [
         (1, "parcel arrived early thanks", 0), (2, "refund the broken kettle now", 1),
         (3, "kettle works thanks again", 0), (4, "broken lid broken handle", 1), (5, "early refund", 0),
@@ -31,7 +31,7 @@ def test_word_model_against_counts(spark):
     counts = (docs.select("doc_id", F.explode(F.split("text", " ")).alias("term"))
               .groupBy("doc_id", "term").count().withColumnRenamed("count", "n"))
     model = {r.term: r for r in Wd.naive_bayes_fit(counts, docs, counts.select("term").distinct()).collect()}
-    tokens = {c: [w for _, text, label in notes if label == c for w in text.split()] for c in (0, 1)}
+    tokens = {c: [w for _, text, label in notes if label == c for w in set(text.split())] for c in (0, 1)}
     assert set(model) == set(tokens[0]) | set(tokens[1])
     for term, row in model.items():
         assert math.isclose(row.prior, 2 / 5)
