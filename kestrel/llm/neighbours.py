@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.storage import stored
 from kestrel.sources.tables import read_table
 
-DEGREE, BEAM, SLACK, EXPAND = 32, 80, 1.2, 4
+DEGREE, BEAM, SLACK, EXPAND = 24, 48, 1.2, 4
 
 
 def _distances(points: np.ndarray, at: np.ndarray, queries: np.ndarray) -> np.ndarray:
