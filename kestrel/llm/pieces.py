@@ -114,14 +114,15 @@ class PieceTransducer:
         return text[1:] if self._prefix and text.startswith(" ") else text
 
     def _shortest_path(self, part: str) -> list[int]:
-        weight, longest, merges = self._weight, self._longest, self._merges
+        weight, longest, merges, joins = self._weight, self._longest, self._merges, self._joins
         best: list[tuple[float, int, str]] = [(0.0, 0, "")]  # for each position: weight, start and piece of the last arc
         for end in range(1, len(part) + 1):
             found = (inf, end - 1, "")
             for start in range(max(0, end - longest), end):
                 piece = part[start:end]
                 if piece in weight and (before := best[start])[0] < inf:
-                    total = before[0] + (self._join(before[2], piece) if merges else weight[piece])
+                    step = joins.get((before[2], piece)) if merges else weight[piece]
+                    total = before[0] + (self._join(before[2], piece) if step is None else step)
                     if total < found[0]:
                         found = (total, start, piece)
                         if merges:  # the only path of finite weight
@@ -141,13 +142,7 @@ class PieceTransducer:
 
     def _join(self, left: str, right: str) -> float:
         """Weight of the step between two pieces of a BPE vocabulary."""
-        if not left:
-            right_alone = ("", right)
-            if right_alone not in self._joins:
-                self._joins[right_alone] = 0.0 if self._merged(right) == [right] else inf
-            return self._joins[right_alone]
-        if (left, right) not in self._joins:
-            self._joins[left, right] = 0.0 if self._merged(left + right) == [left, right] else inf
+        self._joins[left, right] = 0.0 if self._merged(left + right) == [p for p in (left, right) if p] else inf
         return self._joins[left, right]
 
     def _merged(self, text: str) -> list[str]:
