@@ -31,14 +31,6 @@ def _exact(p: float) -> Column:
     return F.lit(Decimal(str(p))).cast(_DEC)
 
 
-def bounded(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after checking that it has at most ``max_rows`` rows."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the {max_rows} allowed for broadcasting")
-    return F.broadcast(df)
-
-
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``(keys, value, n, total, max_n)`` for every value present; null values are ignored."""
     keys = _keys(keys)
@@ -161,17 +153,15 @@ def tail_probability(pmf: DataFrame, keys: Sequence[str], value: str, threshold:
     )
 
 
-def compare_with(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, prob: str = "prob",
-                 max_support: int = 1_000_000) -> DataFrame:
+def compare_with(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, prob: str = "prob") -> DataFrame:
     """P(A < B), P(A = B), P(A > B) per key for A from ``pmf`` and one independent B.
 
     B's CDF is looked up at each distinct A value with an as-of join, then joined to A
-    on the value: no (a, b) pairs are formed. B's support is checked before broadcast.
+    on the value: no (a, b) pairs are formed.
     """
     keys = _keys(keys)
     b = other.select(F.col(value).alias("_v"), F.col(prob).alias("_pb"))
     b_cdf = b.withColumn("_le", F.sum("_pb").over(Window.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
-    b_cdf = bounded(b_cdf, max_support, "the compared distribution")
     vals = pmf.select(F.col(value).alias("_a")).distinct()
     at = asof_lookup(vals, b_cdf, [], "_a", "_v", ["_v", "_le"]).join(b_cdf.select("_v", "_pb"), "_v", "left")
     table = at.select(
@@ -184,7 +174,7 @@ def compare_with(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: s
         return pmf.where(F.lit(False)).groupBy(*keys).agg(
             *[F.lit(0.0).alias(c) for c in ("p_less", "p_equal", "p_greater")]
         )
-    joined = pmf.join(bounded(table, max_support, "the distinct values compared"), F.col(value) == F.col("_a"))
+    joined = pmf.join(table, F.col(value) == F.col("_a"))
     return joined.groupBy(*keys).agg(
         F.sum(F.col(prob) * (F.lit(float(total_b)) - F.col("_le"))).alias("p_less"),
         F.sum(F.col(prob) * F.col("_eq")).alias("p_equal"),
@@ -192,14 +182,13 @@ def compare_with(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: s
     )
 
 
-def convolve(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, op: str = "add", prob: str = "prob",
-             max_support: int = 10_000) -> DataFrame:
+def convolve(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, op: str = "add", prob: str = "prob") -> DataFrame:
     """Distribution of A + B (``add``) or A - B (``sub``) per key, B independent and keyless.
 
-    Each A row meets every value of B's support, which is checked before broadcast.
+    Each A row meets every value of B's support, as the definition asks.
     """
     keys = _keys(keys)
-    b = bounded(other.select(F.col(value).alias("_b"), F.col(prob).alias("_pb")), max_support, "the second operand")
+    b = other.select(F.col(value).alias("_b"), F.col(prob).alias("_pb"))
     v = F.col(value) + F.col("_b") if op == "add" else F.col(value) - F.col("_b")
     return (
         pmf.join(b, how="inner", on=F.lit(True))
@@ -208,11 +197,10 @@ def convolve(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str,
     )
 
 
-def joint(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, prob: str = "prob",
-          max_support: int = 10_000) -> DataFrame:
+def joint(pmf: DataFrame, other: DataFrame, keys: Sequence[str], value: str, prob: str = "prob") -> DataFrame:
     """Independent joint distribution of A (per key) and a keyless B: rows ``(keys, a, b, prob)``."""
     keys = _keys(keys)
-    b = bounded(other.select(F.col(value).alias("b"), F.col(prob).alias("_pb")), max_support, "the second operand")
+    b = other.select(F.col(value).alias("b"), F.col(prob).alias("_pb"))
     return pmf.join(b, how="inner", on=F.lit(True)).select(
         *keys, F.col(value).alias("a"), "b", (F.col(prob) * F.col("_pb")).alias("prob")
     )
@@ -247,7 +235,7 @@ def highest_density_set(counts: DataFrame, keys: Sequence[str], value: str, mass
 
 
 def bayes_update(observations: DataFrame, likelihood: DataFrame, prior: DataFrame, keys: Sequence[str],
-                 outcome: str, count: str = "n", max_hypotheses: int = 100_000) -> DataFrame:
+                 outcome: str, count: str = "n") -> DataFrame:
     """Posterior over hypotheses per key from counted observations, in log space.
 
     ``observations``: ``(keys, outcome, n)``; ``likelihood``: ``(hypothesis, outcome, like)``;
@@ -256,10 +244,10 @@ def bayes_update(observations: DataFrame, likelihood: DataFrame, prior: DataFram
     ``log_post = ln prior + sum n ln like`` (null when ruled out).
     """
     keys = _keys(keys)
-    hyp = bounded(prior.join(likelihood, "hypothesis", "left"), max_hypotheses, "the hypothesis table")
     term = F.when(F.col("like") > 0, F.col(count) * F.log(F.col("like")))
     scored = (
-        observations.join(hyp, outcome, "left")
+        observations.join(prior, how="inner", on=F.lit(True))
+        .join(likelihood, ["hypothesis", outcome], "left")
         .groupBy(*keys, "hypothesis")
         .agg(
             F.sum(term).alias("_ll"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import words as Wd
-from kestrel.sources.tables import read_table, spread
+from kestrel.sources.tables import ensure_checkpoint_dir, read_table, spread
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,10 @@ def term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_inputs(spark: SparkSession, data_dir: str):
-    lab = _labelled(spark, data_dir).where(F.col("toxic").isNotNull()).withColumnRenamed("toxic", "label")
-    counts = Wd.term_counts(lab).cache()
+    labelled = _labelled(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    counts = Wd.term_counts(labelled).checkpoint()
+    lab = labelled.where(F.col("toxic").isNotNull()).withColumnRenamed("toxic", "label")
     vocab = counts.select("term").distinct()
     train = lab.where(~_held_out())
     test = lab.where(_held_out())
@@ -105,7 +107,7 @@ c AS (SELECT doc_id, term, count(*) AS n FROM tok GROUP BY 1, 2),
 v AS (SELECT DISTINCT term FROM c WHERE doc_id % 5 <> 0)
 SELECT doc_id, term, n, 1 AS present FROM c WHERE term IN (SELECT term FROM v)"""
 
-_NB = f"""{_LAB}, l2 AS (SELECT * FROM lab WHERE toxic IS NOT NULL), {_TOK.replace('{src}', 'l2')},
+_NB = f"""{_LAB}, l2 AS (SELECT * FROM lab WHERE toxic IS NOT NULL), {_TOK.replace('{src}', 'lab')},
 dt AS (SELECT DISTINCT doc_id, term FROM tok),
 tr AS (SELECT * FROM l2 WHERE doc_id % 5 <> 0),
 trt AS (SELECT dt.doc_id, dt.term, tr.toxic FROM dt JOIN tr ON dt.doc_id = tr.doc_id),

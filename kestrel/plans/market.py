@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import reports
 from kestrel.operators import series as S
 from kestrel.sources import schemas
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import fresh_path, read_store, read_table
 
 AS_OF = dt.date(2025, 1, 1)
 STORE_CUTOFF = dt.date(2024, 6, 30)
@@ -18,10 +18,11 @@ BAR_KEY = ["tran_date", "code"]
 HOLDER_KEY = ["stat_date", "code", "seqno"]
 
 
-def _split(df: DataFrame, date: str) -> tuple[DataFrame, DataFrame]:
-    stored = df.where(F.col(date) <= F.lit(STORE_CUTOFF))
-    incoming = df.where(~(F.col(date) <= F.lit(STORE_CUTOFF)) | F.col(date).isNull())
-    return stored, incoming
+def _seeded_store(spark: SparkSession, table: DataFrame, date: str) -> str:
+    """A new store that holds the table's rows up to the cutoff."""
+    path = fresh_path(spark, "store")
+    table.where(F.col(date) <= F.lit(STORE_CUTOFF)).write.parquet(path)
+    return path
 
 
 def new_bars(stored: DataFrame, incoming: DataFrame, as_of: dt.date) -> DataFrame:
@@ -32,26 +33,14 @@ def new_bars(stored: DataFrame, incoming: DataFrame, as_of: dt.date) -> DataFram
     return S.insert_if_absent(stored, fresh, BAR_KEY)
 
 
-def _stored(spark: SparkSession, store_path: str, schema) -> DataFrame:
-    """The store's rows, or an empty table when nothing has been stored yet."""
-    try:
-        stored = spark.read.schema(schema).parquet(store_path)
-        stored.limit(1).count()
-        return stored
-    except Exception:  # no store yet
-        return spark.createDataFrame([], schema)
-
-
 def append_new(spark: SparkSession, fresh: DataFrame, store_path: str, schema, key: str, order: str) -> DataFrame:
-    """Stage ``fresh`` in a new folder, append it to the store (rows of one ``key`` together,
-    in ``order``) and return the staged rows. Staging first keeps the store out of the plan
+    """Stage ``fresh`` in a new folder, append it to the store (sorted by ``key`` and
+    ``order``) and return the staged rows. Staging first keeps the store out of the plan
     that computes the new rows."""
-    from kestrel.sources.tables import fresh_path
-
     staged = fresh_path(spark, "staged")
     fresh.write.mode("overwrite").parquet(staged)
     appended = spark.read.schema(schema).parquet(staged)
-    appended.repartition(key).sortWithinPartitions(key, order).write.mode("append").parquet(store_path)
+    appended.repartitionByRange(key, order).sortWithinPartitions(key, order).write.mode("append").parquet(store_path)
     return appended
 
 
@@ -60,7 +49,7 @@ def sync_bar_store(spark: SparkSession, landed_path: str, store_path: str, as_of
     return the appended rows. Rerunning appends nothing, so a stopped run resumes from the
     marks already stored."""
     landed = spark.read.schema(schemas.BARS).parquet(landed_path)
-    stored = _stored(spark, store_path, schemas.BARS)
+    stored = read_store(spark, store_path, schemas.BARS)
     return append_new(spark, new_bars(stored, landed, as_of), store_path, schemas.BARS, "code", "tran_date")
 
 
@@ -68,22 +57,22 @@ def load_holder_store(spark: SparkSession, extracts_path: str, store_path: str)
     """Read vendor holder extracts with the declared schema and append every (report date,
     code, rank) not yet stored; safe to rerun after a stop."""
     incoming = spark.read.schema(schemas.HOLDERS).parquet(extracts_path)
-    stored = _stored(spark, store_path, schemas.HOLDERS)
+    stored = read_store(spark, store_path, schemas.HOLDERS)
     fresh = S.insert_if_absent(stored, incoming, HOLDER_KEY)
     return append_new(spark, fresh, store_path, schemas.HOLDERS, "code", "stat_date")
 
 
 def sync_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars to append to a store holding everything up to 2024-06-30."""
-    stored, incoming = _split(read_table(spark, data_dir, "bars"), "tran_date")
-    return new_bars(stored, incoming, AS_OF).select(*[f.name for f in schemas.BARS.fields])
+    """Bars appended from the landed files to a store holding everything up to 2024-06-30."""
+    store = _seeded_store(spark, read_table(spark, data_dir, "bars"), "tran_date")
+    return sync_bar_store(spark, f"{data_dir}/bars.parquet", store, AS_OF).select(*[f.name for f in schemas.BARS.fields])
 
 
 def load_top_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holder rows to append to a store holding everything up to 2024-06-30, one per
+    """Holder rows appended to a store holding everything up to 2024-06-30, one per
     (report date, code, rank); stored keys are never touched."""
-    stored, incoming = _split(read_table(spark, data_dir, "holders"), "stat_date")
-    return S.insert_if_absent(stored, incoming, HOLDER_KEY).select(*[f.name for f in schemas.HOLDERS.fields])
+    store = _seeded_store(spark, read_table(spark, data_dir, "holders"), "stat_date")
+    return load_holder_store(spark, f"{data_dir}/holders.parquet", store).select(*[f.name for f in schemas.HOLDERS.fields])
 
 
 def top_holders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import series as S
 from kestrel.sources import schemas
-from kestrel.sources.tables import fresh_path, read_table
+from kestrel.sources.stores import append_series
+from kestrel.sources.tables import fresh_path, read_store, read_table
 
 AS_OF = dt.date(2025, 1, 1)
 STORE_CUTOFF = dt.date(2024, 6, 30)
@@ -67,13 +68,13 @@ def run_nav_report(
     daily = nav_series(products, points)
     daily_path = f"{out_dir}/nav_daily"
     (
-        daily.repartition("code")
+        daily.repartitionByRange("code", "rpt_date")
         .sortWithinPartitions("code", "rpt_date")
         .write.mode("overwrite")
         .partitionBy("code")
         .parquet(daily_path)
     )
-    stored = spark.read.parquet(daily_path)
+    stored = spark.read.schema(daily.schema).parquet(daily_path)
     report = S.rebase_trailing(stored.drop("filled"), as_of, value="nav", before_as_of=False).select(
         "code", "horizon", "rpt_date", "nav", "rebased"
     )
@@ -94,28 +95,20 @@ def nav_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_nav_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points to append to a store holding everything up to 2024-06-30: per code only
+    """Points appended to a store holding everything up to 2024-06-30: per code only
     dates after its last stored date, one row per (code, date), latest fetch wins."""
+    store = fresh_path(spark, "point-store")
     points = read_table(spark, data_dir, "nav_points")
-    stored = points.where(F.col("rpt_date") <= F.lit(STORE_CUTOFF))
-    incoming = points.where(~(F.col("rpt_date") <= F.lit(STORE_CUTOFF)) | F.col("rpt_date").isNull())
-    fresh = S.incremental_sync(stored, incoming, S.default_mark(AS_OF), date="rpt_date")
-    return S.clean_points(fresh).select("code", "rpt_date", "value", "fetched_at")
+    append_series(points.where(F.col("rpt_date") <= F.lit(STORE_CUTOFF)), store, "code", "rpt_date")
+    return sync_point_store(spark, f"{data_dir}/nav_points.parquet", store).select("code", "rpt_date", "value", "fetched_at")
 
 
 def sync_point_store(spark: SparkSession, landed_path: str, store_path: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Append newly scraped points to the per-product store (partitioned by code, each
     code's points in date order): only dates after the code's last stored date, latest
     fetch per date. Returns the appended points; a rerun appends nothing."""
-    from kestrel.sources.stores import append_series
-    from kestrel.sources.tables import fresh_path
-
     landed = spark.read.schema(schemas.NAV_POINTS).parquet(landed_path)
-    try:
-        stored = spark.read.parquet(store_path).select(*schemas.NAV_POINTS.fieldNames())
-        stored.limit(1).count()
-    except Exception:  # no store yet
-        stored = spark.createDataFrame([], schemas.NAV_POINTS)
+    stored = read_store(spark, store_path, schemas.NAV_POINTS)
     fresh = S.clean_points(S.incremental_sync(stored, landed, S.default_mark(as_of), date="rpt_date"))
     staged = fresh_path(spark, "staged-points")
     fresh.select(*schemas.NAV_POINTS.fieldNames()).write.mode("overwrite").parquet(staged)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.mathx import Z_95, normal_cdf, normal_pdf
 from kestrel.operators import warehouse as W
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import fresh_path, read_table
 
 AUDIT_START = dt.datetime(2024, 6, 1)
 AUDIT_SCHEMAS = ("public", "ods", "dwd", "mart", "risk")
@@ -46,13 +46,16 @@ TYPE_RULES = (
 
 
 def audit_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables created or altered since 2024-06-01 in the audited schemas, per table and day."""
-    return W.table_changes(read_table(spark, data_dir, "table_events"), AUDIT_START, AUDIT_SCHEMAS)
+    """Tables created or altered since 2024-06-01 in the audited schemas, per table and day, as stored."""
+    changes = W.table_changes(read_table(spark, data_dir, "table_events"), AUDIT_START, AUDIT_SCHEMAS)
+    path = fresh_path(spark, "changes")
+    write_change_records(changes, path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
 def write_change_records(changes: DataFrame, path: str) -> None:
     """Store change records in one folder per schema."""
-    changes.repartition("schemaname").write.mode("overwrite").partitionBy("schemaname").parquet(path)
+    changes.repartitionByRange("schemaname", *[c for c in changes.columns if c != "schemaname"]).write.mode("overwrite").partitionBy("schemaname").parquet(path)
 
 
 def audit_function_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +64,12 @@ def audit_function_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organisation record flagged by whether its (code, parent code) is in the master."""
+    """Each organisation record flagged by whether its (code, parent code) is in the master; the
+    list of those that are not is stored beside."""
     units = read_table(spark, data_dir, "org_units").select("id", "name", "code", "parent_code")
-    return W.reconcile_pairs(units, read_table(spark, data_dir, "org_master"))
+    checked = W.reconcile_pairs(units, read_table(spark, data_dir, "org_master"))
+    write_issue_list(checked, fresh_path(spark, "issues"))
+    return checked
 
 
 def write_issue_list(reconciled: DataFrame, path: str) -> None:

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import splits as SP
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import fresh_path, read_table
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 PROFILED = ("gender", "occupation", "zip")
 
 
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five contiguous folds of the ratings ordered by time, user, item and rating."""
+    """Five contiguous folds of the ratings ordered by time, user, item and rating, as stored."""
     ratings = read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
-    return SP.kfold(ratings, ["ts", "user_id", "item_id", "rating"], 5).select(
+    folds = SP.kfold(ratings, ["ts", "user_id", "item_id", "rating"], 5).select(
         F.col("fold").cast("int").alias("fold"), "role", *RATING_COLUMNS
     )
+    path = fresh_path(spark, "folds")
+    write_folds(folds, path)
+    return spark.read.schema(folds.schema).parquet(path).select(*folds.columns)
 
 
 def write_folds(folds: DataFrame, path: str) -> None:
     """Store the base and test part of every fold, each sorted by user and item."""
     (
-        folds.repartition("fold", "role")
-        .sortWithinPartitions("user_id", "item_id")
+        folds.repartitionByRange("fold", "role", "user_id", "item_id")
+        .sortWithinPartitions("fold", "role", "user_id", "item_id")
         .write.mode("overwrite")
         .partitionBy("fold", "role")
         .parquet(path)

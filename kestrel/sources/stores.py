@@ -83,7 +83,8 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], excluded: Sequ
 
         def write(d, name=name):
             (d.write.mode("overwrite").option("header", False).option("nullValue", "").option("emptyValue", "")
-             .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd").csv(f"{root}/{name}"))
+             .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{root}/{name}"))
 
         out.append((name, "exported", _written_rows(df, write)))
     return spark.createDataFrame(out, "table_name string, status string, rows_written long")
@@ -91,7 +92,7 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], excluded: Sequ
 
 def append_series(df: DataFrame, path: str, key: str, date: str) -> None:
     """Append points to a store partitioned by ``key``, each key's rows in date order."""
-    df.repartition(key).sortWithinPartitions(key, date).write.mode("append").partitionBy(key).parquet(path)
+    df.repartitionByRange(key, date).sortWithinPartitions(key, date).write.mode("append").partitionBy(key).parquet(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, column: str, lower: int, upper: int, partitions: int,

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,34 +14,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
-
-    This is the cluster's ``spark.checkpoint.dir`` (registered with the SparkContext if it
-    is not yet). When it is unset and Spark runs in local mode (one machine, so a local
-    folder is shared by every task), a fresh folder is created and registered as the
-    checkpoint folder. On a cluster an unset value is an error: a machine-local folder would
-    not survive the loss of an executor.
-    """
+    """The shared folder for checkpoints and intermediate tables: the session's
+    ``spark.checkpoint.dir``, or a folder beside the warehouse's tables when that is unset.
+    It is registered with the SparkContext, which creates it."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        configured = tempfile.mkdtemp(prefix="kestrel-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused location under the storage root for one run of a job."""
-    root = storage_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a store, or none when its folder does not exist yet. A store that exists but
+    cannot be read is an error, so that nothing is loaded twice."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -91,12 +91,13 @@ def _compound_state(key, pdfs, state: GroupState):
         state.update((pd.Timestamp(mark).to_pydatetime(), float(nav)))
 
 
-def file_stream(spark: SparkSession, schema, source: str, files: str = "*.parquet") -> DataFrame:
-    """Stream the Parquet files of folder ``source`` matching ``files``, oldest first, one
-    file per micro-batch."""
-    return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", files).parquet(source)
-    )
+def file_stream(spark: SparkSession, schema, source: str, files: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of folder ``source`` matching ``files``, oldest first; a
+    micro-batch takes all that wait, or ``files_per_batch`` of them."""
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source)
 
 
 def _start_file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -88,3 +89,21 @@ def test_storage_root_uses_the_context_folder(spark):
     assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = fresh_path(spark, "x"), fresh_path(spark, "x")
     assert a != b and a.startswith(root)
+
+
+def test_exported_text_keeps_its_blanks(spark, scratch):
+    # made-up names
+    rows = [(1, " led"), (2, "trailing  "), (3, None), (4, "a, b"), (5, "plain")]
+    stores.export_csv(spark, {"t": spark.createDataFrame(rows, "id int, name string")}, [], scratch)
+    back = spark.read.schema("id int, name string").csv(f"{scratch}/t")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_store_of_number_like_codes(spark, scratch):
+    from kestrel.sources.tables import read_store
+
+    schema = spark.createDataFrame([], "code string, rpt_date date, value double").schema
+    assert read_store(spark, f"{scratch}/s", schema).count() == 0
+    points = spark.createDataFrame([("000123", dt.date(2024, 1, 1 + i), 1.0) for i in range(20)], schema)
+    stores.append_series(points, f"{scratch}/s", "code", "rpt_date")
+    assert {r.code for r in read_store(spark, f"{scratch}/s", schema).collect()} == {"000123"}

@@ -15,17 +15,14 @@ def test_matches_reference_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
 
 
-def test_fish_example(spark):
-    # the classic five-row categorical example
-    rows = [(1, 1, "yes"), (1, 1, "yes"), (1, 0, "no"), (0, 1, "no"), (0, 1, "no")]
-    df = spark.createDataFrame(rows, "f0 int, f1 int, label string")
-    e = C.entropy(df, "label").first()
-    assert math.isclose(e.entropy, 0.970951, abs_tol=1e-6)
-    g = {r.feature: r.gain for r in C.gains(df, ["f0", "f1"], "label").collect()}
-    assert math.isclose(g["f0"], 0.419973, abs_tol=1e-6) and math.isclose(g["f1"], 0.170951, abs_tol=1e-6)
-    tree = C.id3(df, ["f0", "f1"], "label").collect()
-    leaves = [r for r in tree if r.split_feature is None]
-    assert len(leaves) == 3 and max(r.depth for r in tree) == 2
+def test_gain_of_perfect_and_useless_features(spark):
+    rows = [(i % 2, i // 2 % 2, "even" if i % 2 == 0 else "odd") for i in range(16)]
+    df = spark.createDataFrame(rows, "parity int, half int, label string")
+    assert math.isclose(C.entropy(df, "label").first().entropy, 1.0)
+    gain = {r.feature: r.gain for r in C.gains(df, ["parity", "half"], "label").collect()}
+    assert math.isclose(gain["parity"], 1.0) and math.isclose(gain["half"], 0.0, abs_tol=1e-12)
+    tree = C.id3(df, ["parity", "half"], "label").collect()
+    assert [r.split_feature for r in tree if r.depth == 0] == ["parity"] and max(r.depth for r in tree) == 1
 
 
 def _brute_id3(rows, feats, path="", depth=0, used=(), out=None):
