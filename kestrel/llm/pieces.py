@@ -63,6 +63,7 @@ class PieceTransducer:
     """A compiled vocabulary file."""
 
     def __init__(self, path: str):
+        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -85,7 +86,10 @@ class PieceTransducer:
                 if not special:
                     self._piece[piece] = i
         self._weight = {p: -model.get_score(i) for p, i in self._piece.items()}
-        self._longest = max(map(len, self._piece), default=1)
+        self._arcs = Automaton()
+        for piece in self._piece:
+            self._arcs.add_word(piece, piece)
+        self._arcs.make_automaton()
         apart = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self._piece)
         # where no piece runs on into a blank, the path can be cut before each run of blanks
         self._parts = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if apart else "(?s).+")
@@ -114,22 +118,32 @@ class PieceTransducer:
         return text[1:] if self._prefix and text.startswith(" ") else text
 
     def _shortest_path(self, part: str) -> list[int]:
-        weight, longest, merges, joins = self._weight, self._longest, self._merges, self._joins
-        best: list[tuple[float, int, str]] = [(0.0, 0, "")]  # for each position: weight, start and piece of the last arc
-        for end in range(1, len(part) + 1):
-            found = (inf, end - 1, "")
-            for start in range(max(0, end - longest), end):
-                piece = part[start:end]
-                if piece in weight and (before := best[start])[0] < inf:
-                    step = joins.get((before[2], piece)) if merges else weight[piece]
-                    total = before[0] + (self._join(before[2], piece) if step is None else step)
-                    if total < found[0]:
-                        found = (total, start, piece)
-                        if merges:  # the only path of finite weight
-                            break
-            if part[end - 1] not in weight and found[0] == inf:
-                found = (best[end - 1][0] + (0.0 if merges else 1e6), end - 1, "")
-            best.append(found)
+        weight, merges, joins = self._weight, self._merges, self._joins
+        # for each position: weight of the best path to it, start and piece of that path's last arc
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(inf, -1, "")] * len(part)
+        settled = 0
+
+        def settle(upto: int) -> None:
+            """A character that no path reaches has no piece: it is an arc of its own."""
+            nonlocal settled
+            while settled < upto:
+                settled += 1
+                if best[settled][0] == inf:
+                    best[settled] = (best[settled - 1][0] + (0.0 if merges else 1e6), settled - 1, "")
+
+        for last, piece in self._arcs.iter(part):  # by their ends, so all paths to an arc's start are known
+            if settled < last:
+                settle(last)
+            end = last + 1
+            if merges and best[end][0] < inf:
+                continue  # there is one path of finite weight only
+            start = end - len(piece)
+            before = best[start]
+            step = joins.get((before[2], piece)) if merges else weight[piece]
+            total = before[0] + (self._join(before[2], piece) if step is None else step)
+            if total < best[end][0]:
+                best[end] = (total, start, piece)
+        settle(len(part))
         ids, at = [], len(part)
         while at:
             _, start, piece = best[at]
