@@ -52,6 +52,13 @@ def sketches_of(value: np.ndarray, first: np.ndarray, bins: int) -> np.ndarray:
     return least.reshape(texts, bins)
 
 
+def set_names(value: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each set, whatever text it comes from."""
+    sums = np.zeros(len(value) + 1, np.uint64)
+    np.cumsum(mix(value ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
 def _describe(size: int):
     names = ["id", "n_shingles", "node", "bands"]
 
@@ -59,9 +66,7 @@ def _describe(size: int):
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column(1)):
                 value, first = shingle_sets(data, bounds, size)
-                n, sums = np.diff(first), np.zeros(len(value) + 1, np.uint64)
-                np.cumsum(mix(value ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1:])
-                node = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64)).view(np.int64)
+                n, node = np.diff(first), set_names(value, first)
                 sketch = sketches_of(value, first, BANDS * BINS).reshape(len(n), BANDS, BINS)
                 key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(n), 1))
                 for j in range(BINS):
@@ -81,8 +86,10 @@ def _sets(size: int):
             for row, data, bounds in text_chunks(batch.column(0)):
                 value, first = shingle_sets(data, bounds, size)
                 held = pa.array([value[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(c.slice(row, len(bounds) - 1) for c in batch.columns[1:]), held],
-                                                 names=["node", "grp", "members", "held"])
+                found = pa.RecordBatch.from_arrays([*(c.slice(row, len(bounds) - 1) for c in batch.columns[1:]), held],
+                                                   names=["node", "grp", "members", "held"])
+                # rows that share a key can have different texts: each set takes its own only
+                yield found.filter(pa.array(found["node"].to_numpy() == set_names(value, first)))
     return sets
 
 

@@ -72,6 +72,15 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs, size=3, percent=85).collect()} == brute_groups(texts, 3, 85)
 
 
+def test_near_duplicates_with_repeated_keys(spark):
+    """One key with two unlike texts, each with a near copy under a key of its own."""
+    first, second = (" ".join(f"{c}{i}" for i in range(80)) for c in "vw")
+    rows = [(1, first), (1, second), (1, second), (2, first + " end"), (3, second + " end"), (4, "some other text")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found.collect()) == [
+        (1, 1, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 1300).astype(np.uint64)
