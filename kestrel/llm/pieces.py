@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.tokens import vocabulary
+from kestrel.llm.tokens import LETTERS, vocabulary
 from kestrel.llm.words import text_chunks
 from kestrel.sources.tables import read_table
 
@@ -90,12 +90,23 @@ class PieceTransducer:
         for piece in self._piece:
             self._arcs.add_word(piece, piece)
         self._arcs.make_automaton()
-        apart = not any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self._piece)
-        # where no piece runs on into a blank, the path can be cut before each run of blanks
-        self._parts = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+" if apart else "(?s).+")
+        self._parts = self._cuts()
         self._known: dict[str, bytes] = {}
         self._joins: dict[tuple[str, str], float] = {}
 
+    def _cuts(self) -> re.Pattern:
+        """Parts of a text that can be encoded alone, as no piece reaches across their ends.
+
+        That holds before a run of blanks, around a line's end and after a word, wherever no piece
+        has the two characters side by side.
+        """
+        pieces, letter = "\n\n".join(self._piece), f"[{LETTERS}]"
+        if re.search(f"[^{BLANK}\n]{BLANK}", pieces) or any("\n" in p for p in self._piece):
+            return re.compile("(?s).+")
+        after_word = set(re.findall(rf"(?<={letter})[\W\d_]", pieces)) - {"\n"}
+        ends = re.escape("".join(sorted(set(re.findall(r"[\W\d_]", pieces)) - after_word - {BLANK})))
+        return re.compile(rf"{BLANK}*{letter}+(?=[{ends}{BLANK}]|\Z)|\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
+
     def normalize(self, text: str) -> str:
         if self._squeeze:
             text = re.sub(" +", " ", text.strip(" "))

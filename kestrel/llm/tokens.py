@@ -17,8 +17,8 @@ from kestrel.llm.words import text_chunks
 # Parts that can be encoded alone. Both the byte-level and the word-end vocabularies split a text
 # before white space that follows another character, and between a letter and a full stop or comma,
 # before they merge anything. Runs of blanks stay with the word after them.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PARTS = re.compile(f"[ \n]?[{_LETTERS}]+(?=[.,]?[ \n])|[.,](?=[ \n])|[ \n]*[^ \n]+|[ \n]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PARTS = re.compile(f"[ \n]?[{LETTERS}]+(?=[.,]?[ \n])|[.,](?=[ \n])|[ \n]*[^ \n]+|[ \n]+")
 # Texts with other white space are encoded whole.
 _OTHER_SPACE = re.compile("[^\\S \n]|\u180e")
 _KEPT = 1_000_000
