@@ -27,7 +27,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats; those left without text go."""
-    cleaned = drop_boilerplate(docs).where("n_dropped = 0 OR trim(text) <> ''").select(*docs.columns)
+    has_text = F.btrim("text", F.lit(" \t\r\n")) != ""
+    cleaned = drop_boilerplate(docs).where((F.col("n_dropped") == 0) | has_text).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

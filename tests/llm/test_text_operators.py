@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import identifiers, lines, near_duplicates, quality, urls
 from tests.oracle import assert_matches
 
@@ -41,6 +42,19 @@ def test_boilerplate_lines(odd_docs, no_docs):
     assert lines.drop_boilerplate(no_docs).count() == 0
 
 
+def test_copied_texts_keep_their_lines(spark):
+    copied = ["first part of it", "", "second part of it", "", "third part of it", "the end"]
+    near = [f"{x} of a text that others copy and change" for x in ("one", "two", "three", "four", "five", "six")]
+    texts = ["\n".join(copied)] * 9 + ["\n".join(near[:i] + near[i + 1:]) for i in range(6)]
+    texts += [f"home\nonly page {i} says this\n\n" for i in range(5)] + ["home", "home\n\nhome"]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    want = {i: t.replace("home\n", "") for i, t in enumerate(texts[:-2])}
+    got = {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_boilerplate(docs).collect()}
+    assert {i: t for i, (t, _) in got.items()} == want | {20: "", 21: ""}
+    assert [got[i][1] for i in range(22)] == [0] * 15 + [1] * 6 + [2]
+    assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == want
+
+
 def brute_groups(texts, size, percent):
     sets = {}
     for i, text in texts:
