@@ -23,7 +23,7 @@ def _n_visible(text: Column) -> Column:
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text",
-                     max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+                     max_share: float = 0.01, min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_dropped``, their number.
 
     A line is boilerplate for a host if more than ``max_share`` of the host's pages hold it, and at
@@ -83,7 +83,7 @@ p AS (SELECT DISTINCT source, bares FROM s),
 h AS (SELECT source, count(*) AS pages FROM p GROUP BY source),
 b AS (SELECT source, unnest(bares) AS bare FROM p),
 c AS (SELECT b.source, bare FROM b JOIN h ON b.source IS NOT DISTINCT FROM h.source
-  GROUP BY b.source, bare, pages HAVING count(*) >= 3 AND count(*) > 0.1 * pages),
+  GROUP BY b.source, bare, pages HAVING count(*) >= 3 AND count(*) > 0.01 * pages),
 m AS (SELECT k.*, c.bare IS NOT NULL AS drop FROM k LEFT JOIN c ON k.source IS NOT DISTINCT FROM c.source AND k.bare = c.bare),
 t AS (SELECT doc_id, string_agg(line, chr(10) ORDER BY i) FILTER (WHERE NOT drop) AS text, count_if(drop) AS n,
   2 * coalesce(sum(size) FILTER (WHERE NOT drop), 0) < sum(size) AND count(DISTINCT bare) FILTER (WHERE bare <> '') > 1 AS whole FROM m GROUP BY doc_id)

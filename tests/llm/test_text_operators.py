@@ -55,6 +55,15 @@ def test_copied_texts_keep_their_lines(spark):
     assert {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()} == want
 
 
+def test_lines_on_a_few_pages_in_a_hundred_go(spark):
+    frame = {"terms of use": 50, "about this site": 20, "printed on paper": 7}
+    texts = ["\n".join([f"page {i} has a line of its own that is longer than what frames it", *(x for x, every in frame.items() if i % every == 0)]) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = lines.drop_boilerplate(docs).collect()
+    assert all(r.text == f"page {r.doc_id} has a line of its own that is longer than what frames it" for r in got)
+    assert sum(r.n_dropped for r in got) == sum(len(range(0, 400, every)) for every in frame.values())
+
+
 def brute_groups(texts, size, percent):
     sets = {}
     for i, text in texts:
