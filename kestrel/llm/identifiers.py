@@ -82,12 +82,20 @@ def _is_key(value: Column) -> Column:
 
 
 def _trusted_patterns(seen: DataFrame, rounds: int, min_values: int, min_share: float) -> DataFrame:
-    """Contexts that introduce ``min_values`` different values or more, ``min_share`` of them identifiers."""
+    """Contexts that introduce ``min_values`` different values or more, ``min_share`` of them identifiers.
+
+    What a value is worth in a context comes from its seed and from the best of the other contexts that
+    introduce it, so no context vouches for itself.
+    """
     links = stored(seen.groupBy("context", "value").agg(F.max("seed").alias("seed")), "contexts")
     score = links.groupBy("context").agg(F.count("*").alias("n"), F.avg("seed").alias("share")).where(F.col("n") >= min_values)
     for _ in range(rounds - 1):
-        values = links.join(score, "context").groupBy("value").agg(F.max(F.greatest("seed", "share")).alias("worth"))
-        worth = links.join(values, "value", "left").withColumn("worth", F.greatest("seed", F.coalesce("worth", F.lit(0.0))))
+        rated = links.join(score, "context").select("context", "value", F.greatest("seed", "share").alias("worth"))
+        best = rated.groupBy("value").agg(F.max(F.struct("worth", "context")).alias("best"), F.count("*").alias("contexts"))
+        best = stored(best.where("contexts > 1").select("value", "best"), "values")
+        second = rated.join(best, "value").where("context <> best.context").groupBy("value").agg(F.max("worth").alias("second"))
+        others = F.when(F.col("context") == F.col("best.context"), F.col("second")).otherwise(F.col("best.worth"))
+        worth = links.join(best.join(second, "value"), "value", "left").withColumn("worth", F.greatest("seed", F.coalesce(others, F.lit(0.0))))
         score = stored(worth.groupBy("context").agg(F.count("*").alias("n"), F.avg("worth").alias("share"))
                        .where(F.col("n") >= min_values), "patterns")
     return score.where(F.col("share") >= min_share).select("context")

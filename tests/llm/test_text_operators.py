@@ -171,6 +171,17 @@ def test_identifiers(spark, odd_docs, no_docs):
     assert identifiers.find_identifiers(no_docs).count() == 0
 
 
+def test_contexts_do_not_vouch_for_themselves(spark):
+    # the keys and part numbers are made up for the test
+    keys, parts = [f"zz{i}kk{i * 7919 % 97}abcdefgh{i}q9" for i in range(6)], [f"10400{i}" for i in range(4)]
+    texts = [f"item no: {v}" for v in keys + parts]
+    # what a good context introduces is an identifier in others too
+    texts += [f"login pin: {v}" for v in [*(k[::-1] for k in keys), "abc123"]] + [f"his code: {v}" for v in [*keys[:4], "abc123", "abc124"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = {texts[r.doc_id] for r in identifiers.find_identifiers(docs).collect() if r.found}
+    assert marked == set(texts) - {f"item no: {v}" for v in parts}
+
+
 def test_redaction(spark):
     spans = "array<struct<kind: string, start: int, end: int>>"
     rows = [("é a@b.c, 12", [("email", 2, 7), ("id", 9, 11)]), ("abc", []), (None, []), ("abcdef", [("x", 1, 3), ("y", 2, 4), ("z", 1, 4)])]
