@@ -33,9 +33,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group of near duplicates: one with the smallest id, or without an id if none has one."""
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")  # ids can be missing or repeated
+    groups = near_duplicates(rows, "__row").select("__row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    first = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

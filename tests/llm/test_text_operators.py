@@ -104,6 +104,14 @@ def test_near_duplicates_with_repeated_keys(spark):
         (1, 1, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(None, a), (7, a), (3, a + " more"), (3, a), (None, b), (None, b), (None, c), (9, "d e f g h i"), (9, "j k l m n o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(3, a + " more"), (None, b), (None, c), *rows[-2:]]
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 1300).astype(np.uint64)
