@@ -143,9 +143,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, window: int = 2048
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
-            for row, ids in encode_column(batch.column(1), tokenizer, end):
+            for row, ids, ends in encode_column(batch.column(1), tokenizer, end):
                 owner, pieces = [], []
-                for i, own in enumerate(ids):
+                for i, own in enumerate(np.split(ids, ends[1:-1])):
                     for start in range(0, len(own), window):
                         piece = own[start : start + window]
                         owner.append(row + i)

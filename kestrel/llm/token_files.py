@@ -37,12 +37,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, key:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, ids in encode_column(batch.column(1), tokenizer, end):
-                ends = np.cumsum([0, *map(len, ids)])
+            for row, ids, ends in encode_column(batch.column(1), tokenizer, end):
+                size = len(ends) - 1
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(row, len(ids)), pa.array(np.full(len(ids), part, np.int32)),
+                    batch.column(0).slice(row, size), pa.array(np.full(size, part, np.int32)),
                     pa.array(written + ends[:-1]), pa.array(np.diff(ends).astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate(ids).view(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.view(np.int32))),
                 ], names=schema.names)
                 written += int(ends[-1])
 

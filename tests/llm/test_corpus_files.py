@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from kestrel.llm import neighbours, packing, pieces, shards, token_files
 from kestrel.llm.storage import new_path
-from kestrel.llm.tokens import encoder, vocabulary
+from kestrel.llm.tokens import encode_column, vocabulary
 from tests.llm.conftest import WORDS
 
 BLANKS = ["a  b \n c\td\n\nx y'll  <|endoftext|> z\xa0 q  ", "  lead", "\x1c a\x85 b 　c é f ́g", "", " \n", "a\r\nb c", "x 1 234 5,6. B.c ."]
@@ -21,8 +22,13 @@ def test_parts_encode_like_whole_texts(name, odd_docs):
     path = vocabulary(name)
     whole = Tokenizer.from_file(path)
     texts = BLANKS + [r.text or "" for r in odd_docs.collect()]
-    for text, ids in zip(texts, encoder(path).encode(texts, 7)):
-        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+    texts += ["a. b, c.d e.", "1. x", "don't. stop,\n\n ok", "x.\u2003y", "a\x1cb. c", "É. é, "]
+    rng = random.Random(1)
+    texts += ["".join(rng.choices("ab st'.,-<|>_\n1é\u0301=\"", k=30)) for _ in range(3000)]
+    for row, ids, ends in encode_column(pa.array(texts), path, 7):
+        for text, own in zip(texts[row:], np.split(ids, ends[1:-1])):
+            assert own.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+    assert row + len(ends) - 1 == len(texts)
 
 
 def test_token_files_round_trip(spark, odd_docs, no_docs):
