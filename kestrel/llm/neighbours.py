@@ -2,20 +2,28 @@
 
 Rows are dealt into shards of bounded size. Each shard links its vectors into a directed graph: a greedy
 search proposes neighbours for each vector, and pruning keeps those that aren't much nearer to a kept one,
-so that edges point in different directions. A beam search then answers every query in every shard.
+so that edges point in different directions. A beam search then answers every query in every shard: the
+stored graphs pass one after another through tasks that each hold a bounded block of queries and the best
+found for them so far.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.storage import stored
+from kestrel.llm.vectors import usable_vectors
+from kestrel.operators.passes import matrix
 from kestrel.sources.tables import read_table
 
-DEGREE, BEAM, SLACK, EXPAND = 24, 48, 1.2, 4
+DEGREE, BEAM, QUERY_BEAM, SLACK, EXPAND = 24, 48, 160, 1.2, 4
+LANES = 8  # tasks that share the shards for one block of queries
 
 
 def _distances(points: np.ndarray, at: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -96,63 +104,100 @@ class PrunedGraph:
             self.edges[ends[some]] = self._prune(ends[some], np.concatenate([self.edges[ends[some]], offered], 1), slack)
 
 
-def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    return np.concatenate([c.flatten().to_numpy() for c in column.chunks]).reshape(rows, -1)
-
-
-def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """``(query id, id, inner product)`` of the ``k`` best found for each query in one shard, its own row
-    left out. Equal vectors are one point of the graph and all of them results."""
-    points, own = np.unique(vectors, axis=0, return_inverse=True)
-    order = np.lexsort((ids, own.ravel()))
-    first = np.searchsorted(own.ravel()[order], np.arange(len(points) + 1))
-    # a further coordinate gives all vectors one length; the nearest are then those of largest product
-    length = (points**2).sum(1)
-    graph = PrunedGraph(np.column_stack([points, np.sqrt(np.maximum(0, length.max() - length))]).astype(np.float32))
-    found: list[list[np.ndarray]] = [[], [], []]
-    for some in np.array_split(np.arange(len(queries)), -(-len(queries) // 256)):
-        near, _ = graph.search(np.column_stack([queries[some], np.zeros(len(some))]).astype(np.float32), max(BEAM, 2 * k))
-        score = np.where(near < 0, -np.inf, np.einsum("bcd,bd->bc", points[near], queries[some]))
-        for i, q in enumerate(some):
-            best = np.argsort(-score[i], kind="stable")
-            best = best[np.isfinite(score[i][best])]
-            rows = [order[first[p] : min(first[p + 1], first[p] + k + 1)] for p in near[i][best[: k + 1]]]
-            value = np.repeat(score[i][best[: k + 1]], [len(r) for r in rows])
-            row = np.concatenate(rows)
-            other = ids[row] != query_ids[q]
-            row, value = row[other], value[other]
-            top = np.lexsort((ids[row], -value))[:k]
-            for part, x in zip(found, (np.full(len(top), query_ids[q]), ids[row][top], value[top])):
-                part.append(x)
-    return tuple(np.concatenate(part) for part in found)
+class Shard:
+    """A graph over the different vectors of some rows, and the keys of the rows behind each."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        points, own = np.unique(vectors, axis=0, return_inverse=True)
+        own, self.ids = np.unique(np.column_stack([own.ravel(), ids]), axis=0).T  # repeated rows count once
+        self.first = np.searchsorted(own, np.arange(len(points) + 1))
+        # a further coordinate gives all vectors one length; the nearest are then those of largest product
+        length = (points**2).sum(1)
+        self.points = points
+        self.graph = PrunedGraph(np.column_stack([points, np.sqrt(np.maximum(0, length.max() - length))]).astype(np.float32))
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, inner products)`` of the ``k`` best rows found for each query, its own left out; where
+        there are fewer, the product is minus infinity."""
+        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+        for some in np.array_split(np.arange(len(queries)), -(-len(queries) // 256)):
+            near, _ = self.graph.search(np.column_stack([queries[some], np.zeros(len(some))]).astype(np.float32), max(QUERY_BEAM, 2 * k))
+            score = np.where(near < 0, -np.inf, np.einsum("bcd,bd->bc", self.points[near], queries[some]))
+            for i, q in enumerate(some):
+                best = np.argsort(-score[i], kind="stable")[: k + 1]
+                best = best[np.isfinite(score[i][best])]
+                start = self.first[near[i][best]]
+                size = np.minimum(self.first[near[i][best] + 1] - start, k + 1)
+                row = self.ids[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())]
+                value = np.repeat(score[i][best], size)
+                row, value = row[row != query_ids[q]], value[row != query_ids[q]]
+                top = np.lexsort((row, -value))[:k]
+                ids[q, : len(top)], scores[q, : len(top)] = row[top], value[top]
+        return ids, scores
 
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            shard_rows: int = 2500) -> DataFrame:
+            shard_rows: int = 10_000, block_rows: int = 4096) -> DataFrame:
     """``(query_id, rank, key, score)``: for each query row the ``k`` rows of largest inner product found.
 
-    Nearest first, ties to the smaller key; ``score`` is exact, in double precision. A query's own row is no
+    Nearest first, ties to the smaller key; ``score`` is exact, in double precision. A query's own key is no
     candidate. Null keys, and vectors that are null, zero, of a rarer length, or hold a null or non-finite
     number take no part. Every row is indexed, and every query is searched in each shard.
+
+    Rows equal in key and vector count once; where query rows of one key differ, the smallest vector is
+    searched. An empty table, or one without queries, gives no rows; further columns are ignored. A shard
+    holds about ``shard_rows`` rows and a task one shard and ``block_rows`` queries, whatever the table's size.
     """
-    wide = F.col(vector).cast("array<double>")
-    sound = F.size(wide) > 0
-    sound &= F.forall(wide, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(wide, lambda x: x != 0)
-    usable = rows.where(F.col(key).isNotNull() & sound).select(F.col(key).alias("id"), wide.alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
-    sizes = usable.groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    width, shards = (sizes["d"], -(-sizes["count"] // shard_rows)) if sizes else (0, 1)
-    usable = usable.where(F.size("v") == width)
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int"))
-    asked = usable.where("q").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def answer(shard: pa.Table, queries: pa.Table) -> pa.Table:
-        if not len(shard) or not len(queries):
-            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        found = search_shard(shard["id"].to_numpy(), _matrix(shard["v"], len(shard)), queries["id"].to_numpy(), _matrix(queries["v"], len(queries)), k)
-        return pa.table(dict(zip(("query_id", "id", "score"), found)))
-
-    found = dealt.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(answer, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")  # k rows from each shard at most
+    usable, _ = usable_vectors(rows.select(F.col(key).alias("id"), F.col(vector).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q")), "v")
+    usable = usable.where(F.col("id").isNotNull() & F.exists("v", lambda x: x != 0))
+    sizes = usable.agg(F.count("*").alias("rows"), F.count_if("q").alias("queries")).first()
+    shards, blocks = LANES * max(1, -(-sizes["rows"] // (LANES * shard_rows))), max(1, -(-sizes["queries"] // block_rows))
+
+    def index(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        shard = Shard(group["id"].to_numpy(), matrix(group["v"].chunk(0)))
+        return pa.table({"shard": pa.array([key[0].as_py()], pa.int32()), "held": pa.array([pickle.dumps(shard)], pa.binary())})
+
+    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        held = pickle.dumps((group["id"].to_numpy(), matrix(group["v"].chunk(0))))
+        return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "held": pa.array([held], pa.binary())})
+
+    dealt = usable.select("id", "v", F.pmod(F.xxhash64("id", "v"), F.lit(shards)).cast("int").alias("shard"))
+    graphs = stored(dealt.repartitionByRange(shards, "shard").groupBy("shard").applyInArrow(index, "shard int, held binary"), "graphs")
+    asked = usable.where("q").groupBy("id").agg(F.min("v").alias("v")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    queries = stored(asked.groupBy("block").applyInArrow(pack, "block int, held binary"), "queries")
+
+    # each lane of a block gets the queries, then its shards
+    every_lane, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (LANES, blocks))
+    turns = queries.select("block", every_lane.alias("lane"), F.lit(-1).alias("shard"), "held").unionByName(
+        graphs.select(every_block.alias("block"), (F.col("shard") % LANES).alias("lane"), "shard", "held"))
+    place = F.col("block") * LANES + F.col("lane")
+    turns = turns.withColumn("place", place).repartitionByRange(LANES * blocks, "place").sortWithinPartitions("place", "shard")
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, vectors, ids, scores = None, None, None, None
+
+        def found() -> Iterator[pa.RecordBatch]:
+            if query_ids is not None:
+                real = np.isfinite(scores)
+                yield pa.RecordBatch.from_pydict({"query_id": np.repeat(query_ids, real.sum(1)), "id": ids[real], "score": scores[real]})
+
+        for batch in batches:
+            for shard, held in zip(batch.column("shard").to_pylist(), batch.column("held")):
+                if shard < 0:
+                    yield from found()
+                    query_ids, vectors = pickle.loads(held.as_py())
+                    ids, scores = np.zeros((len(query_ids), 0), np.int64), np.zeros((len(query_ids), 0))
+                elif query_ids is not None:
+                    more = pickle.loads(held.as_py()).best(query_ids, vectors, k)
+                    ids, scores = np.hstack([ids, more[0]]), np.hstack([scores, more[1]])
+                    top = np.lexsort((ids, -scores))[:, :k]
+                    ids, scores = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+        yield from found()
+
+    found = turns.select("shard", "held").mapInArrow(answer, "query_id long, id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")  # k rows from each lane at most
     ranked = stored(found, "found").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 

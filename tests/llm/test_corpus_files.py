@@ -115,7 +115,7 @@ def test_neighbours_against_brute_force(spark):
     odd = [(900, None, 1), (901, [], 1), (902, [0.0] * 16, 1), (903, [None] * 16, 1), (904, [float("nan")] * 16, 1), (905, [1.0], 1), (None, [1.0] * 16, 1)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, rank int")
     found = defaultdict(list)
-    for r in neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=10, shard_rows=300).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(table.union(table.limit(400)), F.col("vec_id") % 20 == 0, k=10, shard_rows=40, block_rows=20).orderBy("query_id", "rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
         assert r["rank"] == len(found[r.query_id]) and np.isclose(r.score, vectors[r.query_id] @ vectors[r.vec_id], rtol=1e-12)
     assert set(found) == set(range(0, 900, 20))
