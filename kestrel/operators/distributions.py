@@ -15,10 +15,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kestrel.functions.mathx import normal_pdf
+from kestrel.functions.beta import beta_cdf
+from kestrel.functions.mathx import log_factorial, normal_pdf
+from kestrel.operators.scan import with_next
 
 _DEC = "decimal(20,6)"
 
@@ -335,3 +340,59 @@ def gaussian_grid_pmf(sample: DataFrame, keys: Sequence[str], value: str, points
     dens = normal_pdf((F.col("x") - F.col("_mu")) / F.col("_sd"))
     w = Window.partitionBy(*keys)
     return grid.withColumn("_d", dens).withColumn("prob", F.col("_d") / F.sum("_d").over(w)).select(*keys, "j", "x", "prob")
+
+
+def beta_cdf_grid(params: DataFrame, keys: Sequence[str], steps: int = 101) -> DataFrame:
+    """Beta(alpha, beta) on ``x = i / (steps - 1)``: ``cum_prob`` up to x, and ``prob``, summing to 1 per key.
+
+    ``prob`` is the density at x as a share of the grid's. Where a parameter below 1 makes the density infinite
+    at an end, it is the probability between the point before and x instead.
+    """
+    points = np.linspace(0, 1, steps)
+
+    def cumulative(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(list(beta_cdf(a.to_numpy(), b.to_numpy(), points)), pa.list_(pa.float64()))
+
+    curve = params.withColumn("_cum", F.arrow_udf(cumulative, T.ArrayType(T.DoubleType()))(F.col("alpha"), F.col("beta")))
+    at = F.get("_cum", F.col("i"))
+    step = F.when(F.col("i") == 0, F.lit(0.0)).otherwise(at - F.get("_cum", F.col("i") - 1))
+    infinite = (F.col("alpha") < 1) | (F.col("beta") < 1)
+    return beta_grid(curve, keys, steps).withColumn("cum_prob", at).withColumn("prob", F.when(infinite, step).otherwise(F.col("prob"))).drop("_cum")
+
+
+def event_gaps(events: DataFrame, key: str, ts: str) -> DataFrame:
+    """``(key, ts, gap_days)``: for each event but a key's first, the days since the one before. Events in the
+    same second are one. Weeks are scanned apart, so a key with most events is no task of its own."""
+    moments = events.select(key, ts).distinct()
+    following = with_next(moments, [key], ts, [], F.floor(F.col(ts) / (7 * 86400))).where(F.col(f"next_{ts}").isNotNull())
+    return following.select(key, F.col(f"next_{ts}").alias(ts), ((F.col(f"next_{ts}") - F.col(ts)) / 86400).alias("gap_days"))
+
+
+def _shares_of_logs(keys: Sequence[str], log_weight: str) -> Column:
+    """Weights given by their logarithms, as shares of their key's sum."""
+    all_ = Window.partitionBy(*keys)
+    weight = F.exp(F.col(log_weight) - F.max(log_weight).over(all_))
+    return weight / F.sum(weight).over(all_)
+
+
+def arrival_pmfs(events: DataFrame, key: str, ts: str, points: int = 200) -> DataFrame:
+    """``(key, family, j, lam, x, prob)``: distributions of how events follow each other, fitted for each key.
+
+    ``exponential`` and ``uniform`` describe the gaps in days, on ``points`` even steps up to the largest one;
+    ``poisson`` the events a UTC day, up to the most on one day. Weights are normalised by their logarithms,
+    so that very many events don't overflow. Keys without two different gaps give no rows.
+    """
+    gaps = event_gaps(events, key, ts).groupBy(key).agg(
+        F.avg("gap_days").alias("mean"), F.min("gap_days").alias("low"), F.max("gap_days").alias("high")).where("low < high")
+    daily = events.select(key, ts).distinct().groupBy(key, F.floor(F.col(ts) / 86400).alias("day")).agg(F.count("*").alias("n"))
+    days = daily.groupBy(key).agg((F.sum("n") / (F.max("day") - F.min("day") + 1)).alias("rate"), F.max("n").alias("most"))
+    step, j = F.col("j") / F.lit(float(points - 1)), F.col("j").cast("double")
+    even = gaps.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    exponential = even.select(key, F.lit("exponential").alias("family"), "j", (1 / F.col("mean")).alias("lam"), (step * F.col("high")).alias("x"))
+    exponential = exponential.withColumn("log", -F.col("lam") * F.col("x"))
+    uniform = even.select(key, F.lit("uniform").alias("family"), "j", F.lit(None).cast("double").alias("lam"),
+                          (F.col("low") + step * (F.col("high") - F.col("low"))).alias("x"), F.lit(0.0).alias("log"))
+    poisson = days.join(gaps.select(key), key).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("most").cast("int"))))
+    poisson = poisson.select(key, F.lit("poisson").alias("family"), "j", F.col("rate").alias("lam"), j.alias("x"),
+                             (j * F.log("rate") - F.col("rate") - log_factorial(F.col("j"))).alias("log"))
+    return exponential.unionByName(uniform).unionByName(poisson).withColumn("prob", _shares_of_logs([key, "family"], "log")).drop("log")

@@ -36,6 +36,11 @@ def write_with_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("stat_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def write_even_layout(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """The statement log written as eight even files, whoever wrote the statements; rows of each file."""
+    return stores.write_even_files(read_table(spark, data_dir, "query_log"), fresh_path(spark, "even-log"), files)
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the selected tables (and the empty pre-2000 holder table) to headerless CSV."""
     tables = {t: read_table(spark, data_dir, t) for t in EXPORT_CANDIDATES}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import reports
 from kestrel.operators import series as S
+from kestrel.operators.episodes import missing_ranges
 from kestrel.sources import schemas
 from kestrel.sources.tables import fresh_path, read_store, read_table
 
@@ -91,6 +92,12 @@ def top_holders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     )
 
 
+def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days that a security lacks between its first and last bar, as date ranges to load again: the
+    incremental sync only looks past the last stored date."""
+    return missing_ranges(read_table(spark, data_dir, "bars"), "code", "tran_date")
+
+
 def series_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and close of the three smallest codes for the first quarter of 2024, in date order."""
     bars = read_table(spark, data_dir, "bars")
@@ -140,3 +147,9 @@ SELECT code, stat_date, CAST(rank AS INTEGER) AS rank, holder, shares, percent F
 SERIES_SLICE_SQL = """SELECT code, tran_date, close FROM bars
 WHERE code IN (SELECT DISTINCT code FROM bars ORDER BY code LIMIT 3)
   AND tran_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"""
+
+MISSING_BARS_SQL = """WITH d AS (SELECT tran_date, row_number() OVER (ORDER BY tran_date) AS i FROM (SELECT DISTINCT tran_date FROM bars)),
+s AS (SELECT code, min(tran_date) AS a, max(tran_date) AS b FROM bars GROUP BY code),
+m AS (SELECT code, d.tran_date, i - row_number() OVER (PARTITION BY code ORDER BY i) AS run FROM s JOIN d ON d.tran_date BETWEEN a AND b
+  WHERE NOT EXISTS (SELECT 1 FROM bars x WHERE x.code = s.code AND x.tran_date = d.tran_date))
+SELECT code, min(tran_date) AS from_date, max(tran_date) AS to_date, count(*) AS n_days FROM m GROUP BY code, run"""

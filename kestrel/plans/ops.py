@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.mathx import Z_95, normal_cdf, normal_pdf
 from kestrel.operators import warehouse as W
+from kestrel.operators.episodes import busy_episodes
 from kestrel.sources.tables import fresh_path, read_table
 
 AUDIT_START = dt.datetime(2024, 6, 1)
@@ -134,6 +135,11 @@ def host_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def host_overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a host stayed busy, with their length in readings and peak load."""
+    return busy_episodes(read_table(spark, data_dir, "host_metrics"))
+
+
 def score_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian fit of each host's CPU readings; every reading scored with density, CDF and 95% limits."""
     readings = read_table(spark, data_dir, "host_metrics").where(F.col("cpu_user").isNotNull()).distinct()
@@ -226,3 +232,8 @@ SELECT ctime, max(cpu) FILTER (WHERE hostname = 'cdw') AS coord_cpu,
   count(*) FILTER (WHERE hostname <> 'cdw') AS n_workers,
   map_from_entries(coalesce(list((hostname, cpu)) FILTER (WHERE hostname <> 'cdw'), [])) AS worker_cpu
 FROM h GROUP BY ctime"""
+
+HOST_OVERLOAD_EPISODES_SQL = """WITH r AS (SELECT hostname, ctime, min(cpu_idle) AS idle FROM host_metrics GROUP BY ALL HAVING min(cpu_idle) < 50),
+b AS (SELECT *, coalesce(ctime - lag(ctime) OVER w > INTERVAL 60 SECOND, true) AS opens FROM r WINDOW w AS (PARTITION BY hostname ORDER BY ctime)),
+e AS (SELECT *, sum(opens::INT) OVER (PARTITION BY hostname ORDER BY ctime) AS episode FROM b)
+SELECT hostname, min(ctime) AS start_time, max(ctime) AS end_time, count(*) AS n_readings, 100 - min(idle) AS peak_busy FROM e GROUP BY hostname, episode"""

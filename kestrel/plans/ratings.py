@@ -221,6 +221,14 @@ def beta_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.select("item_id", F.col("i").cast("int").alias("i"), "x", "alpha", "beta", "mean", "prob")
 
 
+def beta_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the chance that its share of ratings of 4 or more is at most x, from a Beta posterior with a
+    0.5 prior, on 101 points."""
+    params = _ratings(spark, data_dir).groupBy("item_id").agg(
+        (0.5 + F.count_if(F.col("rating") >= 4)).cast("double").alias("alpha"), (0.5 + F.count_if(F.col("rating") <= 3)).cast("double").alias("beta"))
+    return D.beta_cdf_grid(params, KEY).select("item_id", F.col("i").cast("int").alias("i"), "x", "alpha", "beta", "cum_prob", "prob")
+
+
 def dirichlet_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item Dirichlet posterior over ratings 1..5: predictive and marginal Beta parameters."""
     counts = _counts(spark, data_dir).select("item_id", "rating", "n")
@@ -289,6 +297,21 @@ def fit_parametric_pmf(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select("item_id", F.col("j").cast("int").alias("j"), "x", "prob")
 
 
+def fit_arrival_pmfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, exponential and uniform distributions of the gaps between ratings, and a Poisson
+    distribution of ratings per day."""
+    fitted = D.arrival_pmfs(_ratings(spark, data_dir), "item_id", "ts")
+    return fitted.select("item_id", "family", F.col("j").cast("int").alias("j"), "lam", "x", "prob")
+
+
+def score_rating_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pause between an item's ratings, scored by how likely one as short is: near 1 is a long silence."""
+    gaps = D.event_gaps(_ratings(spark, data_dir), "item_id", "ts")
+    scored = gaps.join(gaps.groupBy("item_id").agg((1 / F.avg("gap_days")).alias("lam")), "item_id")
+    passed = F.col("lam") * F.col("gap_days")
+    return scored.select("item_id", "ts", "gap_days", "lam", (F.col("lam") * F.exp(-passed)).alias("density"), (-F.expm1(-passed)).alias("cum_prob"))
+
+
 def score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binomial and Poisson log-likelihood of each item's counts against pooled rates."""
     r = _ratings(spark, data_dir).where(F.col("rating").isNotNull())
@@ -471,3 +494,8 @@ lo AS (SELECT pr.*, (SELECT arg_max(c.cy, c.cx) FROM curve c WHERE c.item_id = p
 SELECT item_id, direction, probe,
   CASE WHEN lo_x IS NULL THEN hi_y WHEN hi_x IS NULL THEN lo_y WHEN hi_x = lo_x THEN lo_y
        ELSE lo_y + (hi_y - lo_y) * (probe - lo_x) / (hi_x - lo_x) END AS result FROM lo"""
+
+SCORE_RATING_GAPS_SQL = """WITH t AS (SELECT DISTINCT item_id, ts FROM ratings),
+g AS (SELECT item_id, ts, (ts - lag(ts) OVER (PARTITION BY item_id ORDER BY ts)) / 86400.0 AS gap_days FROM t QUALIFY gap_days IS NOT NULL),
+l AS (SELECT *, 1 / avg(gap_days) OVER (PARTITION BY item_id) AS lam FROM g)
+SELECT item_id, ts, CAST(gap_days AS DOUBLE) AS gap_days, lam, lam * exp(-lam * gap_days) AS density, 1 - exp(-lam * gap_days) AS cum_prob FROM l"""

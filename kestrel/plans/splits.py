@@ -52,6 +52,11 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("mode", "role").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def random_holdout(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
+    """Exactly ten random labelled documents for testing, all others for training."""
+    return SP.random_holdout(read_table(spark, data_dir, "labels").select("doc_id"), n, seed)
+
+
 def profile_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, distinct and null counts of gender, occupation and zip of the rater profiles."""
     return SP.profile_columns(read_table(spark, data_dir, "viewers"), PROFILED)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.sources.tables import ensure_checkpoint_dir
+
 
 def read_delimited(
     spark: SparkSession, path: str, schema: T.StructType, sep: str = ",", header: bool = False,
@@ -47,7 +52,7 @@ def read_text_corpus(spark: SparkSession, root: str, extension: str = ".txt", ch
                      labels: dict[str, int] | None = None) -> DataFrame:
     """One row per file under ``root`` (recursively) with the given extension:
     ``(path, name, folder, text)``, or with ``labels`` (top folder name -> label) also
-    ``label``. Files are decoded with ``charset``."""
+    ``label``. Files are decoded with ``charset``; an empty file has an empty text."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -55,7 +60,11 @@ def read_text_corpus(spark: SparkSession, root: str, extension: str = ".txt", ch
         .load(root)
         .select("path", "content")
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.rstrip("/").split(":")[-1]) + "/", "")
+    # Spark lists empty files but doesn't scan them
+    listed = spark.createDataFrame([(unquote(f).replace(":///", ":/"),) for f in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit("").cast("binary"))
+    files = files.unionByName(empty)
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.rstrip("/").split(":")[-1]) + "/", "")
     out = files.select(
         "path",
         F.regexp_extract(F.col("path"), r"([^/]+)$", 1).alias("name"),
@@ -70,12 +79,6 @@ def read_text_corpus(spark: SparkSession, root: str, extension: str = ".txt", ch
     return out
 
 
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
-
 def read_bitmaps(spark: SparkSession, root: str, extension: str = ".txt") -> DataFrame:
     """Text bitmaps (lines of 0/1 characters) to row-major pixel vectors. The file name
     ``<label>_<id>.txt`` gives the label and the id: ``(id, label, pixels array<double>)``."""
@@ -94,36 +97,59 @@ def read_bitmaps(spark: SparkSession, root: str, extension: str = ".txt") -> Dat
     )
 
 
-_INT = r"^[+-]?[0-9]+$"
+def _escaped_fields(line: Column, sep: str) -> Column:
+    r"""Fields of a line in which ``\\`` stands for a backslash, ``\n`` for a line break and a backslash before
+    the separator for the separator itself."""
+    end = re.escape(sep)
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf"{end}([^{end}\\]*+(?:\\.[^{end}\\]*+)*+)"), 1)
+
+    def plain(part: Column) -> Column:
+        return F.replace(F.replace(part, F.lit(r"\n"), F.lit("\n")), F.lit(f"\\{sep}"), F.lit(sep))
+
+    return F.transform(raw, lambda f: F.array_join(F.transform(F.split(f, r"\\\\", -1), plain), "\\"))
+
+
+def _form(kind: T.DataType) -> tuple[str, str]:
+    """``(pattern of a field, what it is called)`` for a column type; any text fits a string."""
+    if isinstance(kind, T.StringType):
+        return r"(?s)^.*$", "text"
+    if isinstance(kind, T.DateType):
+        return r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "a date"
+    if isinstance(kind, T.DecimalType):
+        return rf"^[+-]?(?:[0-9]+(?:\.[0-9]{{0,{kind.scale}}}0*)?|\.[0-9]{{1,{kind.scale}}}0*)$", f"a number that fits {kind.simpleString()}"
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        return r"^[+-]?[0-9]+$", "an integer"
+    raise ValueError(f"no check for fields of type {kind.simpleString()}")
 
 
 def load_with_rejects(
     spark: SparkSession, path: str, schema: T.StructType, quarantine_path: str, sep: str = "\t",
-    max_reject_share: float = 0.05, checks: dict[str, tuple[int, int]] | None = None,
+    max_reject_share: float = 0.05, checks: dict[str, tuple[int, int]] | None = None, escaped: bool = False,
 ) -> DataFrame:
-    """Load delimited integer records, setting malformed lines aside.
+    """Load delimited records of text, integers, dates and decimals, setting malformed lines aside.
 
-    A line is bad if it does not have exactly one field per schema column, a field is not
-    a base-10 integer, or a value is outside its ``checks`` range. Bad lines go to
-    ``quarantine_path`` with the raw line and a reason. If bad lines exceed
-    ``max_reject_share`` of all lines the load fails and nothing is returned.
+    A line is bad if it does not have exactly one field per schema column, a field is no value of its
+    column's type (out of its range included), or outside its ``checks`` range. Text is taken as it stands;
+    with ``escaped``, separators, line breaks and backslashes in it are written with a backslash, and any other
+    backslash makes the line bad. Bad lines go to ``quarantine_path`` with the raw line and a reason. If they
+    exceed ``max_reject_share`` of all lines the load fails and nothing is returned.
     """
-    names = schema.fieldNames()
-    f = F.split(F.col("value"), sep, -1)
-    parsed = spark.read.text(path).select(F.col("value").alias("line"), f.alias("f"))
-    reason = F.when(F.size("f") != len(names), F.lit(f"expected {len(names)} fields"))
-    for i, name in enumerate(names):
-        reason = reason.when(~F.coalesce(F.get(F.col("f"), i), F.lit("")).rlike(_INT), F.lit(f"{name} is not an integer"))
+    names, line = schema.fieldNames(), F.col("line")
+    fields = _escaped_fields(line, sep) if escaped else F.split(line, re.escape(sep), -1)
+    known = rf"^[^\\]*+(?:\\[\\n{re.escape(sep)}][^\\]*+)*+$" if escaped else "(?s)^.*$"
+    reason = F.when(~line.rlike(known), F.lit("a backslash that escapes nothing"))
+    reason = reason.when(F.size("f") != len(names), F.lit(f"expected {len(names)} fields"))
+    values = {}
+    for i, column in enumerate(schema.fields):
+        pattern, kind = _form(column.dataType)
+        field = F.get(F.col("f"), i)
+        values[column.name] = field.try_cast(column.dataType)
+        fits = F.coalesce(field.rlike(pattern), F.lit(False)) & values[column.name].isNotNull()
+        reason = reason.when(~fits, F.lit(f"{column.name} is not {kind}"))
     for name, (lo, hi) in (checks or {}).items():
-        i = names.index(name)
-        v = F.get(F.col("f"), i).try_cast("long")
-        reason = reason.when((v < lo) | (v > hi), F.lit(f"{name} outside {lo}..{hi}"))
-    typed = parsed.select(
-        "line", reason.alias("reason"),
-        *[F.get(F.col("f"), i).try_cast(fld.dataType).alias(fld.name) for i, fld in enumerate(schema.fields)],
-    )
-    from kestrel.sources.tables import ensure_checkpoint_dir
-
+        reason = reason.when(~values[name].between(lo, hi), F.lit(f"{name} outside {lo}..{hi}"))
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line")).withColumn("f", fields)
+    typed = lines.select("line", reason.alias("reason"), *[v.alias(n) for n, v in values.items()])
     ensure_checkpoint_dir(spark)
     typed = typed.checkpoint(eager=True)
     counts = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNotNull()).alias("bad")).first()

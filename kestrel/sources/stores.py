@@ -49,6 +49,20 @@ def write_with_layout(df: DataFrame, path: str, distribute_by: Sequence[str], pa
     w.parquet(path)
 
 
+def write_even_files(df: DataFrame, path: str, files: int) -> DataFrame:
+    """Write ``df`` as ``files`` files of nearly equal row counts, whatever the values, and report
+    ``(file_no, rows)``. A rerun replaces the table.
+
+    Rows are dealt in turn after a local sort, so a task that is repeated deals them alike and none is lost
+    or doubled. Each task starts at another file: counts differ by at most a row for each task.
+    """
+    df.repartition(files).write.mode("overwrite").parquet(path)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
+    held = df.sparkSession.read.schema(df.schema).parquet(path).groupBy(number.alias("file_no")).agg(F.count("*").alias("rows"))
+    every = df.sparkSession.range(files).select(F.col("id").cast("int").alias("file_no"))
+    return every.join(held, "file_no", "left").select("file_no", F.coalesce("rows", F.lit(0)).alias("rows"))
+
+
 def partition_inventory(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
     """File inventory of a partitioned table from the scan's file metadata:
     ``(n_partitions, n_files, total_bytes, largest_partition)`` where the largest partition

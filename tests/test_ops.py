@@ -14,6 +14,7 @@ CASES = [
     (ops.check_constraints, ops.CHECK_CONSTRAINTS_SQL),
     (ops.migrate_types, ops.MIGRATE_TYPES_SQL),
     (ops.host_load_summary, ops.HOST_LOAD_SUMMARY_SQL),
+    (ops.host_overload_episodes, ops.HOST_OVERLOAD_EPISODES_SQL),
 ]
 
 

@@ -42,8 +42,9 @@ def test_text_corpus_and_bitmaps(spark, scratch):
     _write(f"{scratch}/c/good/1/11.txt", "héllo wörld")
     _write(f"{scratch}/c/bad/2/12.txt", "spam")
     _write(f"{scratch}/c/bad/2/12.bak", "spam")
+    _write(f"{scratch}/c/good/1/a b.txt", "")
     rows = {r.name: r for r in Fl.read_text_corpus(spark, f"{scratch}/c", labels={"good": 1, "bad": 0}).collect()}
-    assert set(rows) == {"11.txt", "12.txt"} and rows["11.txt"].text == "héllo wörld" and rows["12.txt"].label == 0
+    assert set(rows) == {"11.txt", "12.txt", "a b.txt"} and rows["a b.txt"].text == "" and rows["11.txt"].text == "héllo wörld" and rows["12.txt"].label == 0
     _write(f"{scratch}/b/3_7.txt", "01\n10\n")
     bm = Fl.read_bitmaps(spark, f"{scratch}/b").first()
     assert (bm.id, bm.label, bm.pixels) == (7, 3, [0.0, 1.0, 1.0, 0.0])
@@ -59,6 +60,29 @@ def test_load_with_rejects(spark, scratch):
         Fl.load_with_rejects(spark, f"{scratch}/r", schemas.RATINGS, f"{scratch}/q2", max_reject_share=0.05, checks={"rating": (1, 5)})
 
 
+def test_typed_fields_keep_their_text_or_are_rejected(spark, scratch):
+    schema = "day date, code string, n int, name string, share decimal(8,2)"
+    good = ["2024-02-29|007| x |".replace(" x ", "1") + "a\\|b\\\\n\\nc  |1.50", "2024-01-01||-3||.5", "2024-01-01|\\\\\\||+4|\u3000|100"]
+    bad = ["2024-02-30|1|1|x|1", "2024-1-1|1|1|x|1", "2024-01-01|1|99999999999|x|1", "2024-01-01|1|1|x|n/a", "2024-01-01|1|1|x|1234567.00",
+           "2024-01-01|1|1|x|0.005", "2024-01-01|1|1|1", "2024-01-01|1|1|x|1|", "|1|1|x|1", "2024-01-01|1|1|a\\b|1", "", "2024-01-01|1|1|x|1\\"]
+    _write(f"{scratch}/t/a.txt", "\n".join(good + bad) + "\n")
+    rows = Fl.load_with_rejects(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema, f"{scratch}/tq", "|", 0.9, escaped=True).collect()
+    assert [(str(r.day), r.code, r.n, r.name, str(r.share)) for r in rows] == [
+        ("2024-02-29", "007", 1, "a|b\\n\nc  ", "1.50"), ("2024-01-01", "", -3, "", "0.50"), ("2024-01-01", "\\|", 4, "\u3000", "100.00")]
+    rejected = spark.read.parquet(f"{scratch}/tq").collect()
+    assert sorted(r.line for r in rejected) == sorted(bad) and all(r.reason for r in rejected)
+
+
+def test_even_files(spark, scratch):
+    rows = spark.range(5000).selectExpr("if(id < 4000, 'busy', 'other') AS who", "id % 7 AS n").repartition(6, "who")
+    for _ in range(2):  # a rerun replaces the files
+        report = {r.file_no: r.rows for r in stores.write_even_files(rows, f"{scratch}/even", 8).collect()}
+        assert set(report) == set(range(8)) and sum(report.values()) == 5000 and all(abs(n - 625) <= 22 for n in report.values())
+    back = spark.read.parquet(f"{scratch}/even")
+    assert back.exceptAll(rows).count() == 0 == rows.exceptAll(back).count()
+    assert [r.rows for r in stores.write_even_files(rows.limit(0), f"{scratch}/even", 8).collect()] == [0] * 8
+
+
 def test_copy_layout_inventory_export(spark, scratch):
     a = spark.createDataFrame([(1, "x"), (2, None), (2, None)], "k int, v string")
     e = spark.createDataFrame([], "k int, v string")
