@@ -1,20 +1,17 @@
-"""Dense moments of feature columns: sums and Gram matrices, computed per partition with
-NumPy over Arrow batches and added up on the driver (model-sized: d x d numbers)."""
+"""Dense moments of feature columns: sums and Gram matrices, added up over all rows in one pass
+(model-sized: d x d numbers)."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _matrix(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
-    if len(cols) == 1 and pdf[cols[0]].dtype == object:
-        return np.array([np.asarray(v, dtype=float) for v in pdf[cols[0]]], dtype=float).reshape(len(pdf), -1)
-    return pdf[list(cols)].to_numpy(dtype=float)
+from kestrel.operators.passes import combined, matrix
 
 
 def moments(df: DataFrame, x: Sequence[str] | str, center: Sequence[float] | None = None,
@@ -24,33 +21,21 @@ def moments(df: DataFrame, x: Sequence[str] | str, center: Sequence[float] | Non
     With ``center`` the moments are of ``x - center`` (two-pass centring keeps precision).
     """
     cols = [x] if isinstance(x, str) else list(x)
-    center_arr = None if center is None else np.asarray(center, dtype=float)
-    sel = df.select(*cols)
-
-    def partial(batches):
-        n = 0
-        s = None
-        g = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            m = _matrix(pdf, cols)
-            if center_arr is not None:
-                m = m - center_arr
-            n += m.shape[0]
-            s = m.sum(axis=0) if s is None else s + m.sum(axis=0)
-            g = m.T @ m if g is None else g + m.T @ m
-        if n:
-            yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.ravel().tolist()]})
-
-    parts = sel.mapInPandas(partial, "n long, s array<double>, g array<double>").collect()
-    if not parts:
+    middle = 0.0 if center is None else np.asarray(center, dtype=float)
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        if pa.types.is_list(batch.schema.field(0).type):
+            m = matrix(batch.column(0)).astype(float)
+        else:
+            m = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+        m = m - middle
+        return np.concatenate([[len(m)], m.sum(axis=0), (m.T @ m).ravel()])
+
+    total = combined(df.select(*cols), measure)
+    if total is None:
         return 0, np.zeros(0), np.zeros((0, 0))
-    n = sum(int(r["n"]) for r in parts)
-    s = np.sum([np.asarray(r["s"]) for r in parts], axis=0)
-    g = np.sum([np.asarray(r["g"]) for r in parts], axis=0)
-    d = s.shape[0]
-    return n, s, g.reshape(d, d)
+    d = round(math.sqrt(len(total) - 0.75) - 0.5)  # 1 + d + d * d numbers
+    return int(total[0]), total[1 : d + 1], total[d + 1 :].reshape(d, d)
 
 
 def dot(arr: Column, weights: Sequence[float]) -> Column:
