@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 from kestrel.sources.tables import spread
 from kestrel.functions import wall_clock
 
-# Statement that defines a function: optional leading /** ... **/ comment, CREATE [OR REPLACE]
+# Statement that defines a function: optional leading comment from /** to the next **/, CREATE [OR REPLACE]
 # FUNCTION, then a name of word characters and dots followed by "(".
-FUNCTION_DDL = r"(?is)^\s*(?:/\*\*.*?\*\*/\s*)?create\s+(?:or\s+replace\s+)?function\s+([\w.]+)\s*\("
+FUNCTION_DDL = r"(?is)^\s*(?>/\*\*.*?\*\*/\s*)?create\s+(?:or\s+replace\s+)?function\s+([\w.]+)\s*\("
 # Partition child tables are named <parent>_1_prt_<suffix>.
 PARTITION_CHILD = r"^.+_1_prt_.+$"
 

@@ -52,9 +52,11 @@ def stream_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host CPU over trailing 300-second windows every 5 seconds, from the metrics stream."""
     work = fresh_path(spark, "trailing")
-    _run(jobs.trailing_metrics(spark, data_dir, f"{work}/sink", f"{work}/checkpoint",
-                               files="host_metrics.parquet"))
-    return jobs.latest_versions(spark, f"{work}/sink", ["hostname", "window_start"])
+    folders = (data_dir, f"{work}/endings", f"{work}/sink", f"{work}/checkpoint")
+    _run(jobs.trailing_metrics(spark, *folders, files="host_metrics.parquet"))
+    jobs.finish_windows(spark, f"{work}/endings")
+    _run(jobs.trailing_metrics(spark, *folders, files="host_metrics.parquet"))
+    return spark.read.schema(jobs.WINDOW_SCHEMA).parquet(f"{work}/sink")
 
 
 def stream_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@
 - ``mail_ingest``: ``foreachBatch`` normalising each batch and appending messages not
   yet in the mailbox; each batch writes its own folder, so a replayed batch overwrites
   itself instead of adding rows.
-- ``trailing_metrics`` / ``cluster_load``: event-time windows with a 15-minute
-  watermark, emitted in update mode into a versioned sink (one folder per batch); the
-  table view keeps the latest version of every window.
+- ``trailing_metrics``: event-time windows with a 15-minute watermark, appended to the
+  sink once each, when they are finished; ``finish_windows`` ends the input.
+- ``cluster_load``: event-time ticks emitted in update mode into a versioned sink (one
+  folder per batch); the table view keeps the latest version of every tick.
 
 Every job takes the source folder, a sink folder and a checkpoint folder; rerunning with
 the same checkpoint resumes where the last run stopped.
@@ -22,16 +23,22 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators import extract as X
 from kestrel.operators import warehouse as W
-from kestrel.sources import schemas
 from kestrel.functions import wall_clock
+from kestrel.sources import schemas
+from kestrel.sources.tables import read_store
 
 ACCEPTED_SCHEMA = "code string, rpt_date date, value double, fetched_at timestamp_ntz"
 COMPOUNDED_SCHEMA = "code string, rpt_date date, income double, nav double"
+WINDOW_SCHEMA = ("hostname string, window_start timestamp_ntz, window_end timestamp_ntz, n long, avg_cpu double, peak_cpu double, "
+                 "first_ctime timestamp_ntz, last_ctime timestamp_ntz")
+MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampNTZType()), T.StructField("batch", T.LongType())])
+END_OF_INPUT = dt.datetime(2999, 1, 1)
 
 
 def _accept(pdf: pd.DataFrame, mark) -> tuple[pd.DataFrame, object]:
@@ -125,24 +132,28 @@ def compound_nav(spark: SparkSession, source: str, revenue_codes: DataFrame, sin
     return _start_file_sink(out, sink, checkpoint, available_now)
 
 
+def saved_mark(spark: SparkSession, marks: str, initial_mark: dt.datetime) -> dt.datetime:
+    """The latest receive time that a mailbox load has stored, or ``initial_mark`` before the first."""
+    last = read_store(spark, marks, MARK_SCHEMA).agg(F.max("mark")).first()[0]
+    return last or initial_mark
+
+
 def mail_ingest(spark: SparkSession, source: str, mailbox: str, marks: str, checkpoint: str,
                 initial_mark: dt.datetime, available_now: bool = True, files: str = "*.parquet") -> StreamingQuery:
     """Streaming mailbox load: each batch is normalised; messages received after
     ``initial_mark`` and not yet in the mailbox are appended. The highest receive time
-    loaded so far is saved per batch under ``marks``."""
+    loaded so far is saved with each batch under ``marks`` and never falls back."""
     fields = file_stream(spark, schemas.MAIL_FIELDS, source, files)
-    mark = wall_clock(initial_mark)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        msgs = X.normalize_messages(batch).where(F.col("receive_time") > mark)
-        try:
-            stored = spark.read.parquet(mailbox).where(F.col("batch") != batch_id).select("msg_id")
-        except Exception:  # the mailbox has no batches yet
-            stored = None
-        new = msgs if stored is None else msgs.join(stored, "msg_id", "left_anti")
+        messages = X.normalize_messages(batch)
+        stored = read_store(spark, mailbox, T.StructType([*messages.schema, T.StructField("batch", T.LongType())]))
+        known = stored.where(F.col("batch") != batch_id).select("msg_id")  # a repeated batch replaces itself
+        new = messages.where(F.col("receive_time") > wall_clock(initial_mark)).join(known, "msg_id", "left_anti")
         new.write.mode("overwrite").parquet(f"{mailbox}/batch={batch_id}")
-        spark.read.parquet(f"{mailbox}/batch={batch_id}").agg(F.max("receive_time").alias("mark")).write.mode(
-            "overwrite").parquet(f"{marks}/batch={batch_id}")
+        before = wall_clock(saved_mark(spark, marks, initial_mark))
+        written = spark.read.schema(messages.schema).parquet(f"{mailbox}/batch={batch_id}")
+        written.agg(F.greatest(F.max("receive_time"), before).alias("mark")).write.mode("overwrite").parquet(f"{marks}/batch={batch_id}")
 
     w = fields.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
@@ -173,13 +184,25 @@ def latest_versions(spark: SparkSession, sink: str, keys: list[str]) -> DataFram
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
 
-def trailing_metrics(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness_minutes: int = 15,
+def finish_windows(spark: SparkSession, endings: str) -> None:
+    """End the input of ``trailing_metrics``: its next run finishes all windows, and later readings are late."""
+    last = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.HOST_METRICS.fields])
+    last.withColumn("ctime", wall_clock(END_OF_INPUT)).write.mode("append").parquet(endings)
+
+
+def trailing_metrics(spark: SparkSession, source: str, endings: str, sink: str, checkpoint: str, lateness_minutes: int = 15,
                      length: str = "300 seconds", slide: str = "5 seconds", available_now: bool = True,
                      files: str = "*.parquet") -> StreamingQuery:
     """Per host CPU over trailing windows (300 s every 5 s) with bounds and peak; exact
-    repeated readings count once; readings later than the watermark are dropped."""
-    src = _event_time(file_stream(spark, schemas.HOST_METRICS, source, files))
-    dedup = src.withWatermark("_et", lateness_delay(lateness_minutes)).dropDuplicates([*schemas.HOST_METRICS.fieldNames(), "_et"])
+    repeated readings count once; readings later than the watermark are dropped.
+
+    A window is appended to the sink once, when no reading can change it any more. As the last ones wait for
+    later readings, the input is ended with ``finish_windows`` and another run; ``endings`` is its folder.
+    """
+    spark.createDataFrame([], schemas.HOST_METRICS).write.mode("append").parquet(endings)  # a stream's folder must exist
+    readings = file_stream(spark, schemas.HOST_METRICS, source, files).unionByName(file_stream(spark, schemas.HOST_METRICS, endings))
+    timed = _event_time(readings).withWatermark("_et", lateness_delay(lateness_minutes)).where(F.col("_et") < wall_clock(END_OF_INPUT).cast("timestamp"))
+    dedup = timed.dropDuplicates([*schemas.HOST_METRICS.fieldNames(), "_et"])
     agg = dedup.groupBy("hostname", F.window("_et", length, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("cpu_user").alias("avg_cpu"), F.max("cpu_user").alias("peak_cpu"),
         F.min("ctime").alias("first_ctime"), F.max("ctime").alias("last_ctime"),
@@ -188,8 +211,7 @@ def trailing_metrics(spark: SparkSession, source: str, sink: str, checkpoint: st
         "hostname", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n", "avg_cpu", "peak_cpu", "first_ctime", "last_ctime",
     )
-    w = out.writeStream.outputMode("update").foreachBatch(_versioned_sink(sink)).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")).start()
+    return _start_file_sink(out, sink, checkpoint, available_now)
 
 
 def cluster_load(spark: SparkSession, source: str, roles: DataFrame, sink: str, checkpoint: str,

@@ -31,6 +31,7 @@ def test_function_pattern_forms(spark):
         ("2024-06-02 13:00:00", "d", "-- note\nCREATE FUNCTION public.g(p int)"),
         ("2024-06-02 14:00:00", "e", "select public.g(1)"),
         ("2024-06-02 15:00:00", "f", None),
+        ("2024-06-02 16:00:00", "h", "/** a **/ select 1; /** b **/ create function public.hidden()"),
         ("2024-05-02 15:00:00", "g", "create function public.old()"),
     ]
     df = spark.createDataFrame(rows, "t string, loguser string, logdebug string").select(

@@ -64,13 +64,16 @@ def test_metric_streams_over_several_batches(spark, data_dir, scratch):
     order = None if data_dir.endswith("sf0.001") else ["ctime"]
     _chunks(table, src, order, 3, 0, 2)
     roles = jobs.host_roles(spark.read.parquet(table))
-    _run(jobs.trailing_metrics(spark, src, f"{scratch}/tm", f"{scratch}/c1"))
+    _run(jobs.trailing_metrics(spark, src, f"{scratch}/end", f"{scratch}/tm", f"{scratch}/c1"))
     _run(jobs.cluster_load(spark, src, roles, f"{scratch}/cl", f"{scratch}/c2"))
     _chunks(table, src, order, 3, 2, 3)
-    _run(jobs.trailing_metrics(spark, src, f"{scratch}/tm", f"{scratch}/c1"))
+    _run(jobs.trailing_metrics(spark, src, f"{scratch}/end", f"{scratch}/tm", f"{scratch}/c1"))
     _run(jobs.cluster_load(spark, src, roles, f"{scratch}/cl", f"{scratch}/c2"))
-    assert_matches(jobs.latest_versions(spark, f"{scratch}/tm", ["hostname", "window_start"]), data_dir,
-                   St.STREAM_TRAILING_METRICS_SQL)
+    open_ = spark.read.parquet(f"{scratch}/tm").count()
+    jobs.finish_windows(spark, f"{scratch}/end")
+    for _ in range(2):  # the sink holds each window once, however often the job runs again
+        _run(jobs.trailing_metrics(spark, src, f"{scratch}/end", f"{scratch}/tm", f"{scratch}/c1"))
+    assert open_ < assert_matches(spark.read.parquet(f"{scratch}/tm"), data_dir, St.STREAM_TRAILING_METRICS_SQL)
     assert_matches(jobs.cluster_load_view(spark, f"{scratch}/cl"), data_dir, St.STREAM_CLUSTER_LOAD_SQL)
 
 
@@ -98,8 +101,10 @@ def test_far_late_reading_is_dropped(spark, scratch):
         pdf = pd.DataFrame([{"hostname": h, "ctime": t, "mem_total": 1, "mem_used": 1, "mem_actual_used": 1,
                              "mem_actual_free": 1, "cpu_sys": 1.0, "cpu_user": c, "cpu_idle": 1.0} for h, t, c in rows])
         pq.write_table(pa.Table.from_pandas(pdf, schema=arrow_schema, preserve_index=False), f"{src}/b{i}.parquet")
-        _run(jobs.trailing_metrics(spark, src, f"{scratch}/tm", f"{scratch}/ck"))
-    got = jobs.latest_versions(spark, f"{scratch}/tm", ["hostname", "window_start"])
+        _run(jobs.trailing_metrics(spark, src, f"{scratch}/end", f"{scratch}/tm", f"{scratch}/ck"))
+    jobs.finish_windows(spark, f"{scratch}/end")
+    _run(jobs.trailing_metrics(spark, src, f"{scratch}/end", f"{scratch}/tm", f"{scratch}/ck"))
+    got = spark.read.parquet(f"{scratch}/tm")
     peaks = {r.peak_cpu for r in got.collect()}
     assert 99.0 not in peaks and 40.0 in peaks
 
@@ -120,3 +125,7 @@ def test_mail_stream_in_batches(spark, data_dir, scratch):
         _run(jobs.mail_ingest(spark, src, f"{scratch}/box", f"{scratch}/marks", f"{scratch}/ck", St.MAIL_INITIAL_MARK))
     box = spark.read.parquet(f"{scratch}/box").drop("batch")
     assert_matches(box, data_dir, St.STREAM_MAIL_INGEST_SQL)
+    latest = max(r.receive_time for r in box.collect())
+    assert jobs.saved_mark(spark, f"{scratch}/marks", St.MAIL_INITIAL_MARK) == latest
+    marks = [r.mark for r in spark.read.parquet(f"{scratch}/marks").orderBy("batch").collect()]
+    assert marks == sorted(marks)
