@@ -132,8 +132,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, pas
 
     Three quarters train the weights; the rest calibrate the probability, weighted to the classes'
     shares among all labels. The sample's n-gram counts (of bounded size) are all that reaches the
-    driver. Labels other than 0 and 1, and labelled rows without a document, take no part. Returns
-    None where a class has fewer than ten documents.
+    driver. Labels other than 0 and 1, and labelled rows without a document, take no part; of rows that
+    share an id, the first text in order counts. A model needs two documents of each class, one to train
+    and one to calibrate on; without them there is None.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("__id"), F.col("quality").alias("__good"))
     sizes = {r["__good"]: r["count"] for r in known.groupBy("__good").count().collect()}
@@ -142,18 +143,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1000, pas
         known.where("__good = 1").orderBy(*by_hash).limit(per_class))
     shares = F.arrow_udf(_ngram_shares, _SHARES)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id"))  # 2 * per_class rows at most
+    texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("__good").alias("__good"))
     rows = texts.select("doc_id", "__good", shares("text").alias("x")).select("doc_id", "__good", "x.*").toArrow()
     if not len(rows):
         return None
     rows = rows.sort_by("doc_id").combine_chunks()
     good = rows["__good"].to_numpy().astype(float)
-    if min(good.sum(), (1 - good).sum()) < 10:
+    if min(good.sum(), (1 - good).sum()) < 2:
         return None
     column = rows["feature"].combine_chunks()
     sizes_of = np.diff(column.offsets.to_numpy())
     owner = np.repeat(np.arange(len(good)), sizes_of)
     feature, share = column.flatten().to_numpy(), rows["share"].combine_chunks().flatten().to_numpy().astype(float)
-    held = np.arange(len(good)) % 4 == 3
+    turn = np.where(good == 1, np.cumsum(good), np.cumsum(1 - good))  # each class's documents, numbered from 1
+    held = turn % 4 == 2
     balance = np.where(good == 1, 0.5 / max(1, good[~held].sum()), 0.5 / max(1, (1 - good)[~held].sum())) * ~held
     weights, bias, speed = np.zeros(2 << BITS), 0.0, np.full(2 << BITS, 1e-8)
     for _ in range(passes):  # gradient steps, each weight slowed by its own past gradients
@@ -177,6 +180,8 @@ def _calibrate(weights: np.ndarray, score: np.ndarray, good: np.ndarray, prior:
         p = 1 / (1 + np.exp(-np.clip(x @ line, -50, 50)))
         curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
         line = line + np.clip(np.linalg.solve(curve, x.T @ (weight * (target - p)) - 1e-6 * line), -5, 5)
+    if line[0] <= 0:  # a few held-out documents that fell on the wrong sides say nothing about the scale
+        line = np.array([1.0, np.log(prior / (1 - prior))])
     return QualityModel(weights, float(line[0]), float(line[1]))
 
 

@@ -2,8 +2,8 @@
 
 Every rule is a regular expression with the literal tokens that any address it fits must hold.
 Rules are indexed by the rarest of those tokens in the addresses at hand, so an address runs only
-the few expressions that its own tokens fetch. All of it is column expressions in one pass over
-the table: nothing is shuffled, however often a host repeats.
+the few expressions that its own tokens fetch. The index is a table that is joined, so a list can hold
+any number of rules, and each different address is judged once, however often it repeats.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 @dataclass(frozen=True)
 class UrlRule:
     """``pattern`` is searched in host and path together; ``tokens`` are lower-case words that stand
-    there whole whenever it fits. ``text`` names a listed rule; unnamed rules are the general ones,
+    there whole whenever it fits; a rule without any is tried on every address. ``text`` names a listed rule; unnamed rules are the general ones,
     asked only where no listed rule fits."""
 
     pattern: str
@@ -84,37 +84,31 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
     Of the listed rules that fit, the longest decides (equally long ones: the last in text order), and
     ``rule`` names it. Elsewhere ``rule`` is null and the general rules decide, a block before an
     allow; where none fits the verdict is ``default``. Null addresses and addresses without ``://``
-    have an empty host and path, which no rule fits. Repeated rows are judged alike; an empty table
-    gives an empty result. The rules are configuration, held in the plan.
+    have an empty host and path, which site rules never fit. Repeated rows are judged alike; an empty table
+    gives an empty result, and without rules every verdict is ``default``.
     """
     judged = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    index = _index(judged, rules)
-    if index is None:
-        return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
     address = F.concat("host", "path")
-    fetched = F.flatten(F.transform(F.array_intersect(_tokens(address), F.map_keys(index)), lambda t: F.element_at(index, t)))
-    fitting = F.filter(fetched, lambda r: F.rlike(address, r["pattern"]))
-    best = F.array_max(F.transform(fitting, lambda r: F.struct(r["rank"], r["text"], r["verdict"])))
-    return (judged.withColumn("__best", best)
-            .withColumns({"rule": F.col("__best.text"), "verdict": F.coalesce("__best.verdict", F.lit(default))})
-            .drop("__best"))
-
-
-def _index(judged: DataFrame, rules: Sequence[UrlRule]) -> Column | None:
-    """Rules by their rarest token, as a map literal."""
-    words = sorted({t for r in rules for t in r.tokens})
-    if not words:
-        return None
-    held = judged.select(F.explode(F.array_intersect(_tokens(F.concat("host", "path")), F.array(*map(F.lit, words)))).alias("t"))
-    seen = {r["t"]: r["n"] for r in held.groupBy("t").agg(F.count("*").alias("n")).collect()}  # a row for each word of the rules at most
-    by_token: dict[str, list[Column]] = {}
-    for r in rules:
-        rarest = min(r.tokens, key=lambda t: (seen.get(t, 0), t))
-        rank = 10 + len(r.text) if r.text is not None else int(r.verdict == "block")
-        by_token.setdefault(rarest, []).append(F.struct(
-            F.lit(rank).alias("rank"), F.lit(r.text).cast("string").alias("text"),
-            F.lit(r.verdict).alias("verdict"), F.lit(r.pattern).alias("pattern")))
-    return F.create_map(*[x for t, found in by_token.items() for x in (F.lit(t), F.array(*found))])
+    addresses = judged.select("host", "path").distinct()
+    held = addresses.select("host", "path", F.explode(F.array_union(_tokens(address), F.array(F.lit("")))).alias("token"))
+    fetched = held.join(_index(held, rules), "token").where(F.rlike(address, F.col("pattern")))
+    best = fetched.groupBy("host", "path").agg(F.max(F.struct("rank", "text", "decided")).alias("__best"))
+    return (judged.join(best, ["host", "path"], "left")
+            .withColumns({"rule": F.col("__best.text"), "verdict": F.coalesce("__best.decided", F.lit(default))})
+            .select(*[c for c in judged.columns if c not in ("rule", "verdict")], "rule", "verdict"))
+
+
+def _index(held: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+    """``(token, rank, text, decided, pattern)``: each rule once, by the one of its tokens that the fewest
+    addresses hold; the empty token, which all hold, stands for rules without any."""
+    rows = [(i, 10 + len(r.text) if r.text is not None else int(r.verdict == "block"), r.text, r.verdict, r.pattern, list(r.tokens) or [""])
+            for i, r in enumerate(rules)]
+    table = held.sparkSession.createDataFrame(rows, "number int, rank int, text string, decided string, pattern string, tokens array<string>")
+    words = table.select("number", F.explode("tokens").alias("token"))
+    seen = held.join(words.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    rarest = (words.join(seen, "token", "left").groupBy("number")
+              .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))["token"].alias("token")))
+    return table.drop("tokens").join(rarest, "number").drop("number")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,3 +203,34 @@ def test_digest_of_a_corpus(spark, data_root):
     for r in identifiers.personal_data(spark, data_dir).collect():
         written = ",".join("%s:%s:%s" % s for s in brute_spans(texts[r.doc_id]))
         assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest() and r.spans.startswith(written)
+
+
+def test_url_rules_against_brute_force(spark):
+    """Random site rules over random addresses, with a rule that has no literal and thousands that fit nothing."""
+    rng = np.random.default_rng(7)
+    names = ["a", "b", "shop", "x-y", "com", "net", "org"]
+
+    def pick(n):
+        return ".".join(rng.choice(names, n))
+
+    texts = {f"{pick(rng.integers(1, 4))}/{rng.choice(['', 'en/', 'En/a', 'de'])}": str(rng.choice(["block", "allow"])) for _ in range(60)}
+    rules = [urls.site_rule(t, v) for t, v in texts.items()] + [urls.site_rule(f"site{i}.example.com/", "block") for i in range(5000)]
+    rules.append(urls.UrlRule("^[^/]*[0-9]", "block", ()))
+    addresses = [f"http://{pick(rng.integers(1, 5))}{rng.choice(['', '9'])}/{rng.choice(['', 'en/', 'En/ab', 'de', 'den/x'])}" for _ in range(400)]
+    pages = spark.createDataFrame(list(enumerate(addresses)), "page_id long, url string")
+    for r in urls.judge_urls(pages, rules).collect():
+        host, _, path = r.url[7:].partition("/")
+        fits = [t for t in texts if ("." + host).endswith("." + t.partition("/")[0]) and ("/" + path).startswith("/" + t.partition("/")[2])]
+        best = max(fits, key=lambda t: (len(t), t), default=None)
+        assert r.rule == best and r.verdict == (texts[best] if best else "block" if "9" in host else "allow")
+    assert {r.verdict for r in urls.judge_urls(pages, []).collect()} == {"allow"}
+
+
+def test_quality_model_on_a_few_labels(spark):
+    good, bad = "the river runs past the quiet stone house ", "zx9 qqq kj4 vvv ww8 zz "
+    docs = spark.createDataFrame([(i, (good if i % 2 else bad) * 12 + str(i)) for i in range(12)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality.train_quality(docs.union(docs), labels.where("doc_id < 4"))
+    assert quality.train_quality(docs, labels.where("doc_id < 3")) is None
+    judged = {r.doc_id: r.quality for r in quality.judge_quality(docs, model).collect()}
+    assert min(judged[i] for i in range(1, 12, 2)) > 0.5 > max(judged[i] for i in range(0, 12, 2))
