@@ -6,7 +6,7 @@ written and read again before the next one, so a lost executor costs one stage's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.identifiers import find_identifiers, redact
@@ -19,21 +19,53 @@ from kestrel.llm.tokens import vocabulary
 from kestrel.sources.tables import read_table
 
 
+def _read(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage reads, with all others in one beside them: whatever columns a table has, none
+    can clash with those that the stage adds."""
+    others = [docs[c] for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(F.lit(True).alias("__row"), *others).alias("__others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, those in ``new`` with another value."""
+    def value(column: str) -> Column:
+        if column in new:
+            return new[column].cast(docs.schema[column].dataType)
+        return F.col(column) if column in rows.columns else F.col("__others")[column]
+
+    return rows.select(*[value(c).alias(c) for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep; the classifier learns from the ``labels`` table."""
+    """Documents that the quality rules keep; the classifier learns from the ``labels`` table.
+
+    Null and empty texts fail the rules and go. Repeated rows are judged alike, every column stays as it
+    is, and an empty table stays empty.
+    """
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
-    return judge_quality(docs, model).where("kept").select(*docs.columns)
+    good = judge_quality(_read(docs, "text"), model).where("kept")
+    return _restored(good.select("text", "__others"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats; those left without text go."""
-    has_text = F.btrim("text", F.lit(" \t\r\n")) != ""
-    cleaned = drop_boilerplate(docs).where((F.col("n_dropped") == 0) | has_text).select(*docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the lines that their source repeats; those left without text by that go.
+
+    Null texts stay null, and ``n_chars`` follows the text. Every other column stays as it is, and an empty
+    table stays empty.
+    """
+    cleaned = drop_boilerplate(_read(docs, "source", "text"))
+    # one row or none for each document, so that its text is put together once
+    left = F.filter(F.array(F.struct("text", "n_dropped")), lambda d: (d["n_dropped"] == 0) | (F.btrim(d["text"], F.lit(" \t\r\n")) != ""))
+    cleaned = cleaned.select("source", "__others", F.explode(F.transform(left, lambda d: d["text"])).alias("text"))
+    return _restored(cleaned, docs, n_chars=F.length("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: one with the smallest id, or without an id if none has one."""
+    """One row of each group of near duplicates: one with the smallest id, or without an id if none has one.
+
+    Equal rows are a group like any other; texts without words are unlike all others and stay. Every column
+    stays as it is, and an empty table stays empty.
+    """
     rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")  # ids can be missing or repeated
     groups = near_duplicates(rows, "__row").select("__row", "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
@@ -42,13 +74,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data and keys replaced by their kind, like ``<email>``."""
-    masked = find_identifiers(docs).withColumn("text", redact(F.col("text"), F.col("found"))).select(*docs.columns)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents with personal data and keys replaced by their kind, like ``<email>``.
+
+    No row goes; null texts stay null, and ``n_chars`` follows the text. Every other column stays as it is,
+    and an empty table stays empty.
+    """
+    found = find_identifiers(_read(docs, "text"))
+    masked = found.select("__others", F.explode(F.array(redact(F.col("text"), F.col("found")))).alias("text"))  # put together once
+    return _restored(masked, docs, n_chars=F.length("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
+    """Where each piece of each document lies in sequences of 2048 tokens. Null texts count as empty, repeated
+    rows are packed each, and other columns take no part. An empty table has no pieces."""
     return pack_documents(docs, vocabulary("byte_bpe_50k.json"), end=1)
 
 
