@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.scan import with_next, with_running_product
@@ -202,3 +202,20 @@ def series_slice(
         .select(key, date, value)
         .orderBy(key, date)
     )
+
+
+def portfolio_index(holdings: DataFrame, key: str = "code", date: str = "rpt_date", value: str = "nav", share: str = "share") -> DataFrame:
+    """``(date, n_products, value, growth, growth_index)`` of a portfolio whose members come and go.
+
+    ``holdings`` has one row for each member and calendar day, without gaps in a member's own days. ``growth``
+    compares a day with the one before over the members held on both, so an entry or exit changes the value
+    but not the index; it is null where there are none or they were worth nothing.
+    """
+    worth = holdings.select(key, date, (F.col(share) * F.col(value)).alias("worth"))
+    following = with_next(worth, [key], date, ["worth"], month_bucket(date)).where(F.col(f"next_{date}").isNotNull())
+    grown = following.groupBy(F.col(f"next_{date}").alias(date)).agg(F.sum("next_worth").alias("_now"), F.sum("worth").alias("_before"))
+    daily = worth.groupBy(date).agg(F.count("*").alias("n_products"), F.sum("worth").alias("value")).join(grown, date, "left")
+    growth = F.when(F.col("_before") != 0, F.col("_now") / F.col("_before"))
+    upto = Window.orderBy(date).rowsBetween(Window.unboundedPreceding, 0)  # a row for each calendar day
+    return (daily.withColumn("growth", growth).withColumn("growth_index", F.coalesce(F.product("growth").over(upto), F.lit(1.0)))
+            .select(date, "n_products", "value", "growth", "growth_index"))

@@ -193,6 +193,29 @@ def key_and_null_violations(table: DataFrame, key: Sequence[str], not_null: Sequ
     return out
 
 
+def migrate_table(df: DataFrame, rules: dict[str, str], target: str, quarantine: str, key: Sequence[str] = ()) -> dict:
+    """Load a table into narrower column types, setting aside the rows that don't fit.
+
+    ``rules`` maps columns to target types. Rows whose values all fit (nulls do) go to ``target``, with
+    decimals rounded to their scale and the type of each text column in its comment; nothing is cut. The
+    others go to ``quarantine`` as they are, with the first column that didn't fit. Both are replaced by a
+    rerun. Returns the counts of a report; key violations are counted over the loaded rows, null without a key.
+    """
+    misfit = F.coalesce(*[F.when(_does_not_fit(c, t), F.lit(c)) for c, t in rules.items()], F.lit(None).cast("string"))
+    judged = df.withColumn("_misfit", misfit)
+
+    def narrowed(column: str) -> Column:
+        kind = rules.get(column, "")
+        value = F.col(column).cast(kind) if kind.startswith("decimal") else F.col(column)
+        return value.alias(column, metadata={"comment": kind}) if kind else value
+
+    judged.where("_misfit IS NULL").select(*[narrowed(c) for c in df.columns]).write.mode("overwrite").parquet(target)
+    judged.where("_misfit IS NOT NULL").withColumnRenamed("_misfit", "rejected_column").write.mode("overwrite").parquet(quarantine)
+    loaded = df.sparkSession.read.parquet(target)
+    return {"n_source": df.count(), "n_loaded": loaded.count(), "n_rejected": df.sparkSession.read.parquet(quarantine).count(),
+            "n_key_violations": key_and_null_violations(loaded, key, [])["pk"] if key else None}
+
+
 def type_fits(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """One pass over ``df`` for several ``(column, target)`` rules:
     ``(column_name, target, n_values, n_not_fit)`` per rule."""

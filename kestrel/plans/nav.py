@@ -58,6 +58,17 @@ def nav_drawdown(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
              F.col("_w.rpt_date").alias("trough_date"), F.col("_l.dd").alias("last_drawdown"))
 
 
+def portfolio_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily value of all held wealth products, with a growth index that entries and exits don't distort;
+    the report is stored."""
+    products, path = read_table(spark, data_dir, "products"), fresh_path(spark, "portfolio")
+    shares = products.groupBy("code").agg(F.max("share").alias("share"))
+    daily = nav_series(products, read_table(spark, data_dir, "nav_points"), min_share=1)
+    report = S.portfolio_index(daily.join(shares, "code"))
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
 def run_nav_report(
     spark: SparkSession, products_path: str, points_path: str, as_of: dt.date, out_dir: str
 ) -> DataFrame:
@@ -254,3 +265,17 @@ dd AS (SELECT *, CASE WHEN peak > 0 THEN v / peak - 1 END AS d FROM pk)
 SELECT code, CAST(horizon AS INTEGER) AS horizon, min(d) AS max_drawdown, arg_min(rpt_date, (d, rpt_date)) AS trough_date,
        arg_max(d, rpt_date) AS last_drawdown
 FROM dd GROUP BY code, horizon"""
+
+PORTFOLIO_INDEX_SQL = f"""WITH {_CLEAN_SQL}, {_TYPES_SQL},
+held AS (SELECT code, max(share) AS share FROM products GROUP BY code HAVING max(share) > 0),
+nav AS (
+  SELECT c.code, c.rpt_date,
+    CASE WHEN t.value_type = 'net_value' THEN c.value
+         ELSE exp(sum(ln(1 + c.value / 10000)) OVER (PARTITION BY c.code ORDER BY c.rpt_date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS nav
+  FROM clean c JOIN types t ON c.code = t.code JOIN held ON held.code = c.code),
+{_fill_sql('nav', 'nav')},
+w AS (SELECT f.code, f.rpt_date, share * v AS w FROM filled f JOIN held USING (code)),
+d AS (SELECT a.rpt_date, count(*) AS n_products, sum(a.w) AS value, sum(a.w) FILTER (b.w IS NOT NULL) / nullif(sum(b.w), 0) AS growth
+  FROM w a LEFT JOIN w b ON a.code = b.code AND a.rpt_date = b.rpt_date + 1 GROUP BY a.rpt_date)
+SELECT *, coalesce(product(growth) OVER (ORDER BY rpt_date), 1) AS growth_index FROM d"""

@@ -44,6 +44,7 @@ TYPE_RULES = (
     ("mail_fields", "value", "varchar(2000)"),
     ("holders", "shares", "decimal(16,4)"),
 )
+MIGRATED_KEYS = {"holders": ("stat_date", "code", "seqno"), "org_units": ("id",)}
 
 
 def audit_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,17 @@ def migrate_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def migrate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole migration: every table with narrowing rules loaded into its new types, with rejected rows set
+    aside, keys checked and one report line for each table."""
+    root, report = fresh_path(spark, "migrated"), []
+    for table in dict.fromkeys(t for t, _, _ in TYPE_RULES):
+        rules = {column: target for t, column, target in TYPE_RULES if t == table}
+        counts = W.migrate_table(read_table(spark, data_dir, table), rules, f"{root}/{table}", f"{root}/_rejected/{table}", MIGRATED_KEYS.get(table, ()))
+        report.append((table, *counts.values()))
+    return spark.createDataFrame(report, "table_name string, n_source long, n_loaded long, n_rejected long, n_key_violations long")
+
+
 def host_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per metrics snapshot: coordinator CPU, mean worker CPU and the worker CPU map."""
     return W.host_load(read_table(spark, data_dir, "host_metrics"), COORDINATOR).select(
@@ -237,3 +249,14 @@ HOST_OVERLOAD_EPISODES_SQL = """WITH r AS (SELECT hostname, ctime, min(cpu_idle)
 b AS (SELECT *, coalesce(ctime - lag(ctime) OVER w > INTERVAL 60 SECOND, true) AS opens FROM r WINDOW w AS (PARTITION BY hostname ORDER BY ctime)),
 e AS (SELECT *, sum(opens::INT) OVER (PARTITION BY hostname ORDER BY ctime) AS episode FROM b)
 SELECT hostname, min(ctime) AS start_time, max(ctime) AS end_time, count(*) AS n_readings, 100 - min(idle) AS peak_busy FROM e GROUP BY hostname, episode"""
+
+MIGRATE_TABLES_SQL = """WITH h AS (SELECT *, octet_length(encode(holder)) <= 48 AND (shares IS NULL OR TRY_CAST(shares AS DECIMAL(16,4)) IS NOT NULL) AS fits FROM holders),
+k AS (SELECT count(*) AS n, bool_or(stat_date IS NULL OR code IS NULL OR seqno IS NULL) AS z FROM h WHERE fits GROUP BY stat_date, code, seqno),
+o AS (SELECT *, octet_length(encode(name)) <= 24 AS fits FROM org_units),
+i AS (SELECT count(*) AS n, bool_or(id IS NULL) AS z FROM o WHERE fits GROUP BY id),
+t AS (SELECT 'holders' AS table_name, fits FROM h UNION ALL SELECT 'org_units', fits FROM o
+  UNION ALL SELECT 'mail_fields', value IS NULL OR octet_length(encode(value)) <= 2000 FROM mail_fields
+  UNION ALL SELECT 'query_log', logdebug IS NULL OR octet_length(encode(logdebug)) <= 4000 FROM query_log)
+SELECT table_name, count(*) AS n_source, count(*) FILTER (fits) AS n_loaded, count(*) FILTER (NOT fits) AS n_rejected,
+  CASE table_name WHEN 'holders' THEN (SELECT coalesce(sum(n), 0) FROM k WHERE n > 1 OR z)
+    WHEN 'org_units' THEN (SELECT coalesce(sum(n), 0) FROM i WHERE n > 1 OR z) END::BIGINT AS n_key_violations FROM t GROUP BY table_name"""

@@ -12,6 +12,7 @@ CASES = [
     (nav.watchlist_series, nav.WATCHLIST_SERIES_SQL),
     (nav.sync_nav_points, nav.SYNC_NAV_POINTS_SQL),
     (nav.nav_report, nav.NAV_REPORT_SQL),
+    (nav.portfolio_index, nav.PORTFOLIO_INDEX_SQL),
 ]
 
 
@@ -36,3 +37,17 @@ def test_running_max_across_buckets(spark):
     df = spark.createDataFrame(rows, "code string, d date, v double")
     out = {(r.code, r.d): r.m for r in with_running_max(df, ["code"], "d", "v", "m", F.trunc("d", "month")).collect()}
     assert out[("A", dt.date(2024, 3, 9))] == 3.0 and out[("B", dt.date(2024, 2, 2))] == 5.0
+
+
+def test_entries_and_exits_leave_the_index_alone(spark):
+    import datetime as dt
+
+    from kestrel.operators.series import portfolio_index
+
+    # made-up holdings: b enters on the third day of January 30 to February 4 and leaves before the last, c is worthless
+    days = [dt.date(2024, 1, 30) + dt.timedelta(days=i) for i in range(6)]
+    rows = [("a", d, 1.1**i, 10) for i, d in enumerate(days)] + [("b", d, 500 * 1.1**i, 10) for i, d in enumerate(days[2:5])] + [("c", dt.date(2023, 12, 1), 0.0, 1), ("c", dt.date(2023, 12, 2), 5.0, 1)]
+    found = portfolio_index(spark.createDataFrame(rows, "code string, rpt_date date, nav double, share int")).orderBy("rpt_date").collect()
+    assert [(r.n_products, r.growth, r.growth_index) for r in found[:3]] == [(1, None, 1.0), (1, None, 1.0), (1, None, 1.0)]
+    assert [r.n_products for r in found[3:]] == [1, 2, 2, 2, 1]
+    assert all(abs(r.growth - 1.1) < 1e-12 and abs(r.growth_index - 1.1 ** (i + 1)) < 1e-12 for i, r in enumerate(found[3:]))

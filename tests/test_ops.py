@@ -13,6 +13,7 @@ CASES = [
     (ops.partition_readiness, ops.PARTITION_READINESS_SQL),
     (ops.check_constraints, ops.CHECK_CONSTRAINTS_SQL),
     (ops.migrate_types, ops.MIGRATE_TYPES_SQL),
+    (ops.migrate_tables, ops.MIGRATE_TABLES_SQL),
     (ops.host_load_summary, ops.HOST_LOAD_SUMMARY_SQL),
     (ops.host_overload_episodes, ops.HOST_OVERLOAD_EPISODES_SQL),
 ]
@@ -64,3 +65,18 @@ def test_score_continuous_against_python(spark, data_dir):
             assert math.isclose(r.cdf, 0.5 * (1 + math.erf(z / math.sqrt(2))), rel_tol=1e-9, abs_tol=1e-12)
             assert math.isclose(r.pdf, math.exp(-z * z / 2) / math.sqrt(2 * math.pi) / sd, rel_tol=1e-9)
             assert r.outlier == (abs(z) > 1.959964 + 1e-12 and (r.cpu_user < r.lower or r.cpu_user > r.upper))
+
+
+def test_migrated_rows_are_whole_or_set_aside(spark, scratch):
+    from kestrel.operators.warehouse import migrate_table
+
+    rows = [(1, "éé", 1.23456), (1, "ééé", 1.0), (2, None, None), (None, "ab", 1e13), (3, "", 0.00005), (3, "abcde", 2.0)]
+    table = spark.createDataFrame(rows, "id long, name string, amount double")
+    for _ in range(2):  # a rerun replaces both tables
+        counts = migrate_table(table, {"name": "varchar(5)", "amount": "decimal(16,4)"}, f"{scratch}/new", f"{scratch}/bad", ["id"])
+        assert counts == {"n_source": 6, "n_loaded": 4, "n_rejected": 2, "n_key_violations": 2}
+    loaded = spark.read.parquet(f"{scratch}/new")
+    assert sorted((r.id, r.name, r.amount and str(r.amount)) for r in loaded.where("name IS NOT NULL").collect()) == [
+        (1, "éé", "1.2346"), (3, "", "0.0001"), (3, "abcde", "2.0000")]
+    assert dict(loaded.dtypes)["amount"] == "decimal(16,4)"
+    assert {(r.id, r.rejected_column) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {(1, "name"), (None, "amount")}
