@@ -8,6 +8,7 @@ any number of rules, and each different address is judged once, however often it
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -101,9 +102,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", def
 def _index(held: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """``(token, rank, text, decided, pattern)``: each rule once, by the one of its tokens that the fewest
     addresses hold; the empty token, which all hold, stands for rules without any."""
-    rows = [(i, 10 + len(r.text) if r.text is not None else int(r.verdict == "block"), r.text, r.verdict, r.pattern, list(r.tokens) or [""])
-            for i, r in enumerate(rules)]
-    table = held.sparkSession.createDataFrame(rows, "number int, rank int, text string, decided string, pattern string, tokens array<string>")
+    fields = ("number", "rank", "text", "decided", "pattern", "tokens")
+    listed = [dict(zip(fields, (i, 10 + len(r.text) if r.text is not None else int(r.verdict == "block"), r.text, r.verdict, r.pattern, list(r.tokens) or [""])))
+              for i, r in enumerate(rules)]
+    schema = "array<struct<number: int, rank: int, text: string, decided: string, pattern: string, tokens: array<string>>>"
+    # one text in the plan, however many rules there are
+    table = held.sparkSession.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(listed)), schema)))
     words = table.select("number", F.explode("tokens").alias("token"))
     seen = held.join(words.select("token").distinct(), "token", "left_semi").groupBy("token").count()
     rarest = (words.join(seen, "token", "left").groupBy("number")
