@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import recommend as R
@@ -52,6 +52,18 @@ def rating_prediction_cv(spark: SparkSession, data_dir: str, folds: int = 5) ->
         F.coalesce(F.first("n_base"), F.lit(0)).alias("n_base"), F.count("*").alias("n_test"), error("mean").alias("baseline_rmse"), error("prediction").alias("rmse")))
 
 
+def audience_charts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every occupation, the ten movies its raters are most likely to like. The chance is the mean of a Beta
+    posterior from a uniform prior, so that a few good votes don't beat many; a rater's latest rating counts."""
+    viewers = read_table(spark, data_dir, "viewers").select("user_id", "occupation")
+    latest = read_table(spark, data_dir, "ratings").groupBy("user_id", "item_id").agg(F.max(F.struct("ts", "rating"))["rating"].alias("rating"))
+    votes = latest.join(viewers, "user_id").groupBy("occupation", "item_id").agg(
+        F.count("*").alias("n_raters"), F.count_if(F.col("rating") >= LIKED).alias("n_liked"))
+    scored = votes.withColumn("score", (F.col("n_liked") + 1) / (F.col("n_raters") + 2))
+    best = Window.partitionBy("occupation").orderBy(F.desc(F.round("score", 12)), F.desc("n_raters"), "item_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("occupation", "rank", "item_id", "n_raters", "n_liked", "score")
+
+
 SIMILAR_MOVIES_SQL = """WITH l AS (SELECT DISTINCT user_id, item_id FROM ratings WHERE rating >= 4),
 f AS (SELECT item_id, count(*) AS n FROM l GROUP BY item_id),
 p AS (SELECT a.item_id, b.item_id AS other_item, count(*) AS n_both FROM l a JOIN l b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL),
@@ -65,3 +77,8 @@ c AS (SELECT user_id, other_item AS item_id, sum(similarity) AS score FROM k JOI
 n AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = c.user_id AND r.item_id = c.item_id))
 SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 12) DESC, item_id) AS INTEGER) AS rank, item_id, score
 FROM n QUALIFY rank <= 10"""
+
+AUDIENCE_CHARTS_SQL = """WITH r AS (SELECT user_id, item_id, arg_max(rating, (ts, rating)) AS rating FROM ratings GROUP BY ALL),
+v AS (SELECT occupation, item_id, count(*) AS n_raters, count(*) FILTER (rating >= 4) AS n_liked FROM r JOIN viewers USING (user_id) GROUP BY ALL)
+SELECT occupation, CAST(row_number() OVER (PARTITION BY occupation ORDER BY round((n_liked + 1) / (n_raters + 2), 12) DESC, n_raters DESC, item_id) AS INTEGER) AS rank,
+  item_id, n_raters, n_liked, (n_liked + 1) / (n_raters + 2) AS score FROM v QUALIFY rank <= 10"""

@@ -9,7 +9,9 @@ from kestrel.plans import recommend as P
 from tests.oracle import assert_matches
 
 
-@pytest.mark.parametrize("job,sql", [(P.similar_movies, P.SIMILAR_MOVIES_SQL), (P.recommend_movies, P.RECOMMEND_MOVIES_SQL)], ids=["similar", "recommend"])
+@pytest.mark.parametrize("job,sql", [
+    (P.similar_movies, P.SIMILAR_MOVIES_SQL), (P.recommend_movies, P.RECOMMEND_MOVIES_SQL), (P.audience_charts, P.AUDIENCE_CHARTS_SQL),
+], ids=["similar", "recommend", "charts"])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     assert assert_matches(job(spark, data_dir), data_dir, sql) > 0
 
