@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Lanczos approximation, g = 7, nine coefficients (the widely published set).
 _LANCZOS_G = 7.0
@@ -52,16 +49,29 @@ def normal_pdf(z: Column) -> Column:
     return F.exp(F.lit(-0.5) * z * z) / F.lit(SQRT_2PI)
 
 
-@F.pandas_udf(T.DoubleType())
-def _normal_cdf(z: pd.Series) -> pd.Series:
-    erf = np.frompyfunc(math.erf, 1, 1)
-    vals = 0.5 * (1.0 + erf(z.fillna(0.0).to_numpy() / math.sqrt(2.0)).astype(float))
-    return pd.Series(np.where(z.isna(), np.nan, vals), index=z.index)
+# Hart's rational approximation of the normal tail over its density, as published by West (2009):
+# coefficients of the numerator and the denominator from the highest power down.
+_TAIL_ABOVE = (3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383, 112.079291497871, 221.213596169931, 220.206867912376)
+_TAIL_BELOW = (8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461, 296.564248779674, 637.333633378831,
+               793.826512519948, 440.413735824752)
 
 
 def normal_cdf(z: Column) -> Column:
-    """Standard normal CDF (Arrow-batched over Python's ``math.erf``)."""
-    return F.when(z.isNotNull(), _normal_cdf(z))
+    """Standard normal CDF; null stays null. Off by less than 3e-16, and in the far tail, where values are tiny,
+    by less than a hundred-millionth of the value."""
+    def polynomial(coefficients: tuple[float, ...], x: Column) -> Column:
+        total = F.lit(coefficients[0])
+        for c in coefficients[1:]:
+            total = total * x + F.lit(c)
+        return total
+
+    size = F.least(F.abs(z), F.lit(38.0))  # beyond that the tail is 0
+    fraction = size + 0.65
+    for k in (4.0, 3.0, 2.0, 1.0):
+        fraction = size + F.lit(k) / fraction
+    ratio = F.when(size < 7.07106781186547, polynomial(_TAIL_ABOVE, size) / polynomial(_TAIL_BELOW, size)).otherwise(1 / (fraction * SQRT_2PI))
+    tail = F.exp(-0.5 * size * size) * ratio
+    return F.when(z > 0, 1 - tail).otherwise(tail)
 
 
 # Two-sided 95% quantile of the standard normal, as used for the score limits.

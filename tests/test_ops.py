@@ -80,3 +80,15 @@ def test_migrated_rows_are_whole_or_set_aside(spark, scratch):
         (1, "éé", "1.2346"), (3, "", "0.0001"), (3, "abcde", "2.0000")]
     assert dict(loaded.dtypes)["amount"] == "decimal(16,4)"
     assert {(r.id, r.rejected_column) for r in spark.read.parquet(f"{scratch}/bad").collect()} == {(1, "name"), (None, "amount")}
+
+
+def test_normal_cdf(spark):
+    from kestrel.functions.mathx import normal_cdf
+
+    points = [x / 8 for x in range(-320, 321)] + [None, -1e9, 1e9]
+    for r in spark.createDataFrame([(p,) for p in points], "z double").select("z", normal_cdf(F.col("z")).alias("p")).collect():
+        if r.z is None:
+            assert r.p is None
+        else:
+            true = 0.5 * math.erfc(-r.z / math.sqrt(2))
+            assert abs(r.p - true) <= 2.5e-16 and math.isclose(r.p, true, rel_tol=1e-8)
