@@ -65,13 +65,13 @@ def normal_cdf(z: Column) -> Column:
             total = total * x + F.lit(c)
         return total
 
-    size = F.least(F.abs(z), F.lit(38.0))  # beyond that the tail is 0
+    size = F.least(F.abs(z), F.lit(40.0))  # there the tail is 0
     fraction = size + 0.65
     for k in (4.0, 3.0, 2.0, 1.0):
         fraction = size + F.lit(k) / fraction
     ratio = F.when(size < 7.07106781186547, polynomial(_TAIL_ABOVE, size) / polynomial(_TAIL_BELOW, size)).otherwise(1 / (fraction * SQRT_2PI))
     tail = F.exp(-0.5 * size * size) * ratio
-    return F.when(z > 0, 1 - tail).otherwise(tail)
+    return F.when(z > 0, 1 - tail).when(z <= 0, tail)
 
 
 # Two-sided 95% quantile of the standard normal, as used for the score limits.

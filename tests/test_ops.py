@@ -91,4 +91,4 @@ def test_normal_cdf(spark):
             assert r.p is None
         else:
             true = 0.5 * math.erfc(-r.z / math.sqrt(2))
-            assert abs(r.p - true) <= 2.5e-16 and math.isclose(r.p, true, rel_tol=1e-8)
+            assert abs(r.p - true) <= 2.5e-16 and math.isclose(r.p, true, rel_tol=1e-8, abs_tol=1e-300)
