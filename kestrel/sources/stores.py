@@ -64,14 +64,11 @@ def write_even_files(df: DataFrame, path: str, files: int) -> DataFrame:
 
 
 def partition_inventory(spark: SparkSession, path: str, partition_col: str) -> DataFrame:
-    """File inventory of a partitioned table from the scan's file metadata:
-    ``(n_partitions, n_files, total_bytes, largest_partition)`` where the largest partition
-    has the most bytes (ties: smallest value)."""
-    files = spark.read.parquet(path).select(
-        F.col(partition_col).cast("string").alias("part"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_size").alias("size"),
-    ).distinct()
+    """File inventory of a partitioned Parquet table: ``(n_partitions, n_files, total_bytes,
+    largest_partition)`` where the largest partition has the most bytes (ties: smallest value).
+    Sizes come from the listing of files; none is opened."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    files = listed.select(F.col(partition_col).cast("string").alias("part"), F.col("length").alias("size"))
     per_part = files.groupBy("part").agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
     return per_part.agg(
         F.count(F.lit(1)).alias("n_partitions"),
