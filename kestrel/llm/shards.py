@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kestrel.llm.storage import new_path, stored
 from kestrel.sources.tables import read_table
 
+MOST_TASKS = 50_000  # in one shuffle; beyond it a task takes several buckets, one after the other
+
 
 def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 16, seed: int = 17, key: str = "doc_id",
                         text: str = "text", bucket_bytes: int = 16_000_000) -> DataFrame:
@@ -45,6 +47,8 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 16, seed: int
         return mixed.drop(["__order"]).append_column("__place", pa.array(np.arange(len(arrived))))
 
     schema = scattered.drop("__order").withColumn("__place", F.lit(0).cast("long")).schema
+    # a fixed number of tasks, so that small partitions aren't merged into few large ones
+    scattered = scattered.repartition(min(buckets, MOST_TASKS), "__bucket")
     placed = scattered.groupBy("__bucket").applyInArrow(shuffle, schema).join(starts, "__bucket")
     placed = placed.withColumn("__at", F.col("__start") + F.col("__place"))
     shard = F.expr(f"__at * {shards} div {max(1, total)}")
