@@ -23,6 +23,7 @@ from kestrel.sources.tables import read_table
 
 BANDS, BINS = 30, 6  # two sets of similarity 0.85 share no band once in a million times, of 0.8 once in 10,000
 BLOCK = 256
+SPEAKERS = 8
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -87,7 +88,7 @@ def _sets(size: int):
                 value, first = shingle_sets(data, bounds, size)
                 held = pa.array([value[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())
                 found = pa.RecordBatch.from_arrays([*(c.slice(row, len(bounds) - 1) for c in batch.columns[1:]), held],
-                                                   names=["node", "grp", "members", "held"])
+                                                   names=["node", "grp", "places", "held"])
                 # rows that share a key can have different texts: each set takes its own only
                 yield found.filter(pa.array(found["node"].to_numpy() == set_names(value, first)))
     return sets
@@ -124,6 +125,21 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = lower
 
 
+def _outside_main(members: DataFrame, links: DataFrame) -> DataFrame | None:
+    """``members`` of the groups whose links so far leave sets outside their largest component: ``apart`` marks
+    these sets, and ``others`` is the number of blocks they fill. None if there are no such groups."""
+    if members.isEmpty():
+        return None
+    known = members.join(connected_components(links.join(members.select(F.col("node").alias("a")), "a", "left_semi")), "node", "left")
+    known = stored(known, "linked-members")
+    main = known.where("component IS NOT NULL").groupBy("grp", "component").agg(F.count("*").alias("n"))
+    main = stored(main.groupBy("grp").agg(F.max(F.struct("n", "component"))["component"].alias("main")), "main-components")
+    apart = F.col("component").isNull() | (F.col("component") != F.col("main"))
+    known = known.join(main, "grp", "left").withColumn("apart", apart)
+    others = stored(known.where("apart").groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("others")), "groups-apart")
+    return None if others.isEmpty() else known.join(others, "grp")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -134,8 +150,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     linked with rows of an equal set only. Of rows that share the smallest key each is kept.
 
     Equal sets are one node, however many documents share them. A proposed group of more than ``BLOCK``
-    nodes is compared block against block, so no task holds more than two blocks; its cost then grows
-    with the square of its different sets.
+    nodes is compared in blocks, together with a few of its sets that meet every block. Most sets are then
+    linked into one component, and only those outside it meet all others of their group. No task holds more
+    than two blocks.
     """
     fields = [T.StructField("id", docs.schema[key].dataType), T.StructField("n_shingles", T.LongType()),
               T.StructField("node", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType()))]
@@ -147,21 +164,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     leaders = rows.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     proposed = connected_components(rows.join(leaders, "band").select(F.col("node").alias("a"), F.col("leader").alias("b")))
     proposed = stored(proposed.withColumnRenamed("component", "grp"), "proposed")
-    members = proposed.join(proposed.groupBy("grp").agg(F.count("*").alias("members")), "grp").join(nodes.select("node", "least"), "node")
-
-    texts = docs.select(F.col(key).alias("least"), F.col(text).alias("text")).join(members, "least").select("text", "node", "grp", "members")
-    held = texts.mapInArrow(_sets(size), "node long, grp long, members long, held binary")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    held = held.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    held = held.select("node", "held", "grp", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    sizes = stored(proposed.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "group-sizes")
+    members = proposed.join(sizes, "grp").join(nodes.select("node", "least"), "node")
+    members = stored(members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")), "members")
 
     def link(block: pa.Table) -> pa.Table:
         node = block["node"].to_numpy()
         root = linked_rows([np.frombuffer(x.as_buffer(), np.uint64) for c in block["held"].chunks for x in c], percent)
         return pa.table({"a": node, "b": node[root]})
 
-    links = held.groupBy("grp", "low", "high").applyInArrow(link, "a long, b long")
+    def compared(sets: DataFrame) -> DataFrame:
+        """Links between the sets of a group that have a place in common."""
+        texts = docs.select(F.col(key).alias("least"), F.col(text).alias("text")).join(sets, "least").select("text", "node", "grp", "places")
+        held = texts.mapInArrow(_sets(size), "node long, grp long, places array<long>, held binary")
+        return stored(held.select("node", "held", "grp", F.explode("places").alias("place")).groupBy("grp", "place").applyInArrow(link, "a long, b long"), "linked")
+
+    every, speaks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("blocks") * BLOCK / SPEAKERS)) == 0
+    links = compared(members.withColumn("places", F.when(speaks, every).otherwise(F.array("own"))))
+    apart = _outside_main(members.where("blocks > 1"), links)
+    if apart is not None:
+        met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("others") - 1), lambda i: F.col("own") * F.col("others") + i)
+        asks = F.transform(every, lambda i: i * F.col("others") + F.pmod(F.xxhash64("node", F.lit(2)), "others"))
+        links = links.union(compared(apart.withColumn("places", F.when(F.col("apart"), F.array_union(met, asks)).otherwise(met))))
     found = connected_components(links).join(nodes.select("node", "least"), "node")
     smallest = found.groupBy("component").agg(F.min("least").alias("smallest"))
     component = stored(found.join(smallest, "component").select("node", "smallest"), "components")

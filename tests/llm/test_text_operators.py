@@ -95,6 +95,18 @@ def test_near_duplicates_in_blocks(spark, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs, size=3, percent=85).collect()} == brute_groups(texts, 3, 85)
 
 
+def test_near_duplicates_outside_the_main_component(spark, monkeypatch):
+    """Groups over many blocks: one dense, and chains where each text is linked to its neighbours only, so that
+    most links are between sets outside the largest component."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    words = [f"w{i}" for i in range(300)]
+    texts = {i: " ".join(words[:60] + [f"x{i}"]) for i in range(30)}
+    texts |= {100 + i: " ".join(words[100 + 3 * i : 160 + 3 * i]) for i in range(40)}  # 55 of 61 shingles shared with the next
+    texts |= {200 + i: " ".join(words[:40] + [f"y{i % 7}"] * 8 + words[40:60]) for i in range(14)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates.near_duplicates(docs, size=3, percent=85).collect()} == brute_groups(texts.items(), 3, 85)
+
+
 def test_near_duplicates_with_repeated_keys(spark):
     """One key with two unlike texts, each with a near copy under a key of its own."""
     first, second = (" ".join(f"{c}{i}" for i in range(80)) for c in "vw")
