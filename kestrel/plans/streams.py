@@ -19,6 +19,12 @@ from kestrel.streaming import jobs
 MAIL_INITIAL_MARK = dt.datetime(2024, 6, 30, 23, 59, 59)
 
 
+def table_source(data_dir: str, name: str) -> str:
+    """Where a stream reads table ``name``, which can be one file or a folder of files: a file stream takes a
+    folder or a pattern, and this pattern fits both."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -28,7 +34,7 @@ def _run(query) -> None:
 def stream_nav_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scraped points into the store, accepting each (code, date) once."""
     work = fresh_path(spark, "nav-ingest")
-    _run(jobs.nav_ingest(spark, data_dir, f"{work}/store", f"{work}/checkpoint", files="nav_points.parquet"))
+    _run(jobs.nav_ingest(spark, table_source(data_dir, "nav_points"), f"{work}/store", f"{work}/checkpoint"))
     return spark.read.schema(jobs.ACCEPTED_SCHEMA).parquet(f"{work}/store")
 
 
@@ -36,8 +42,7 @@ def stream_compound_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream income points of revenue products and compound them to NAV across batches."""
     work = fresh_path(spark, "nav-compound")
     revenue = S.product_types(read_table(spark, data_dir, "products")).where(F.col("value_type") == "revenue")
-    _run(jobs.compound_nav(spark, data_dir, revenue, f"{work}/nav", f"{work}/checkpoint",
-                             files="nav_points.parquet"))
+    _run(jobs.compound_nav(spark, table_source(data_dir, "nav_points"), revenue, f"{work}/nav", f"{work}/checkpoint"))
     return spark.read.schema(jobs.COMPOUNDED_SCHEMA).parquet(f"{work}/nav")
 
 
@@ -52,10 +57,10 @@ def stream_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trailing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host CPU over trailing 300-second windows every 5 seconds, from the metrics stream."""
     work = fresh_path(spark, "trailing")
-    folders = (data_dir, f"{work}/endings", f"{work}/sink", f"{work}/checkpoint")
-    _run(jobs.trailing_metrics(spark, *folders, files="host_metrics.parquet"))
+    folders = (table_source(data_dir, "host_metrics"), f"{work}/endings", f"{work}/sink", f"{work}/checkpoint")
+    _run(jobs.trailing_metrics(spark, *folders))
     jobs.finish_windows(spark, f"{work}/endings")
-    _run(jobs.trailing_metrics(spark, *folders, files="host_metrics.parquet"))
+    _run(jobs.trailing_metrics(spark, *folders))
     return spark.read.schema(jobs.WINDOW_SCHEMA).parquet(f"{work}/sink")
 
 
@@ -63,8 +68,7 @@ def stream_cluster_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster load summary for every 5-second tick of the metrics stream."""
     work = fresh_path(spark, "cluster-load")
     roles = jobs.host_roles(read_table(spark, data_dir, "host_metrics"))
-    _run(jobs.cluster_load(spark, data_dir, roles, f"{work}/sink", f"{work}/checkpoint",
-                           files="host_metrics.parquet"))
+    _run(jobs.cluster_load(spark, table_source(data_dir, "host_metrics"), roles, f"{work}/sink", f"{work}/checkpoint"))
     return jobs.cluster_load_view(spark, f"{work}/sink")
 
 

@@ -23,6 +23,19 @@ def test_matches_batch_sql(spark, data_dir, job, sql):
     assert_matches(job(spark, data_dir), data_dir, sql)
 
 
+def _as_folders(spark, data_dir, scratch, *names):
+    """A copy of the tables ``names``, each stored as a folder of several files."""
+    for name in names:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] is not St.stream_mail_ingest], ids=lambda c: getattr(c, "__name__", ""))
+def test_streams_read_tables_of_several_files(spark, data_root, scratch, job, sql):
+    data_dir = f"{data_root}/sf0.001"
+    assert assert_matches(job(spark, _as_folders(spark, data_dir, scratch, "host_metrics", "nav_points", "products")), data_dir, sql) > 0
+
+
 def _chunks(table_path, folder, sort_by, n, start=0, stop=None):
     """Write the table as ``n`` files in ``sort_by`` order (files start..stop-1), oldest first."""
     t = pq.read_table(table_path)
