@@ -49,8 +49,8 @@ def stream_compound_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mail_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream scraped mail fields into the mailbox: new messages after the initial mark, once."""
     work = fresh_path(spark, "mail-ingest")
-    _run(jobs.mail_ingest(spark, data_dir, f"{work}/mailbox", f"{work}/marks",
-                          f"{work}/checkpoint", MAIL_INITIAL_MARK, files="mail_fields.parquet"))
+    _run(jobs.mail_ingest(spark, table_source(data_dir, "mail_fields"), f"{work}/mailbox", f"{work}/marks",
+                          f"{work}/checkpoint", MAIL_INITIAL_MARK))
     return spark.read.parquet(f"{work}/mailbox").drop("batch")
 
 

@@ -30,10 +30,10 @@ def _as_folders(spark, data_dir, scratch, *names):
     return scratch
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] is not St.stream_mail_ingest], ids=lambda c: getattr(c, "__name__", ""))
+@pytest.mark.parametrize("job,sql", CASES, ids=lambda c: getattr(c, "__name__", ""))
 def test_streams_read_tables_of_several_files(spark, data_root, scratch, job, sql):
     data_dir = f"{data_root}/sf0.001"
-    assert assert_matches(job(spark, _as_folders(spark, data_dir, scratch, "host_metrics", "nav_points", "products")), data_dir, sql) > 0
+    assert assert_matches(job(spark, _as_folders(spark, data_dir, scratch, "host_metrics", "nav_points", "products", "mail_fields")), data_dir, sql) > 0
 
 
 def _chunks(table_path, folder, sort_by, n, start=0, stop=None):
