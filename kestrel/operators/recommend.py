@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -51,14 +53,67 @@ def shared_likes(likes: DataFrame, users_per_tile: int = 2048, items_per_tile: i
     return counts.groupBy("item_id", "other_item").agg(F.sum("n").alias("n_both"))
 
 
-def similar_items(likes: DataFrame, k: int = 10) -> DataFrame:
+def _most_similar(users: np.ndarray, items: np.ndarray, other_users: np.ndarray, other_items: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """``(item, other item, users who like both, similarity)``: for each of ``items`` the ``k`` most similar of
+    ``other_items``. Both sides have all likes of their items."""
+    names, item, fans = np.unique(items, return_inverse=True, return_counts=True)
+    others, other, other_fans = np.unique(other_items, return_inverse=True, return_counts=True)
+    order = np.argsort(other_users, kind="stable")
+    by_user, other = other_users[order], other[order]
+    order = np.argsort(item, kind="stable")
+    first, last = (np.searchsorted(by_user, users[order], side=side) for side in ("left", "right"))
+    met, bounds = np.append(0, np.cumsum(last - first)), np.append(0, np.cumsum(fans))
+    width, found, low = -(-len(others) // 32) * 32, [], 0
+    while low < len(names):  # some items at a time: 4 million common likes and 2 million pairs, one item at least
+        high = int(np.searchsorted(met[bounds], met[bounds[low]] + 4_000_000, side="right")) - 1
+        high = max(low + 1, min(high, low + 2_000_000 // width, len(names)))
+        own = slice(bounds[low], bounds[high])
+        size = last[own] - first[own]
+        liked = np.repeat(first[own] - (met[own] - met[own.start]), size) + np.arange(size.sum())
+        row = np.repeat(np.repeat(np.arange(high - low), fans[low:high]), size)
+        both = np.bincount(row * width + other[liked], minlength=(high - low) * width)
+        pair = np.flatnonzero(both)
+        a, b = pair // width + low, pair % width
+        pair, a, b = (v[names[a] != others[b]] for v in (pair, a, b))
+        similarity = both[pair] / np.sqrt(fans[a].astype(float) * other_fans[b])
+        # one number for the order: similarity to 12 decimals, then the smaller item
+        key = np.zeros((high - low) * width, np.int64)
+        key[pair] = (np.rint(similarity * 1e12).astype(np.int64) << 23) + (2**23 - 1 - b)
+        most = key.reshape(high - low, -1, 32).max(axis=2)
+        least = np.partition(most, -k, axis=1)[:, -k] if most.shape[1] > k else np.zeros(high - low, np.int64)
+        good = np.flatnonzero(key[pair] >= least[a - low])  # the k best are among them
+        good = good[np.lexsort((-key[pair[good]], a[good]))]
+        good = good[np.arange(len(good)) - np.searchsorted(a[good], a[good]) < k]
+        found.append((names[a[good]], others[b[good]], both[pair[good]], similarity[good]))
+        low = high
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def similar_items(likes: DataFrame, k: int = 10, likes_per_tile: int = 1_000_000) -> DataFrame:
     """``(item_id, rank, other_item, n_both, similarity)``: the ``k`` items of highest cosine similarity for
-    each; similarities equal to 12 decimals go to the smaller item."""
-    fans = likes.groupBy("item_id").agg(F.count("*").alias("fans"))
-    pairs = shared_likes(likes).join(fans, "item_id").join(fans.select(F.col("item_id").alias("other_item"), F.col("fans").alias("others")), "other_item")
-    pairs = pairs.withColumn("similarity", F.col("n_both") / F.sqrt(F.col("fans").cast("double") * F.col("others")))
+    each; similarities equal to 12 decimals go to the smaller item.
+
+    ``likes`` has different pairs ``(user_id, item_id)``. Items are dealt into tiles with all their likes, and every
+    tile meets every other in a task of its own. Only ``k`` rows for each item leave a task, so the pairs of items
+    are never stored, whatever their number.
+    """
+    cores = likes.sparkSession.sparkContext.defaultParallelism
+    tiles = max(-(-likes.count() // likes_per_tile), math.isqrt(2 * cores) + 1)
+    dealt = likes.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(tiles)).cast("int").alias("tile"), F.pmod(F.hash("user_id"), F.lit(64)).alias("part")).agg(
+        F.collect_list("user_id").alias("users"), F.collect_list("item_id").alias("items"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    one, other = (dealt.select(F.col("users").alias("users"), F.col("items").alias("items"), F.col("tile").alias(own), every.alias(met)) for own, met in ("ab", "ba"))
+
+    def compare(rows: pa.Table, others: pa.Table) -> pa.Table:
+        names = ("item_id", "other_item", "n_both", "similarity")
+        if not len(rows) or not len(others):
+            return pa.table([pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.float64())], names=names)
+        sides = [np.concatenate([np.asarray(c.flatten()) for c in side[name].chunks]) for side in (rows, others) for name in ("users", "items")]
+        return pa.table(dict(zip(names, _most_similar(*sides, k))))
+
+    found = one.groupBy("a", "b").cogroup(other.groupBy("a", "b")).applyInArrow(compare, "item_id long, other_item long, n_both long, similarity double")
     best = Window.partitionBy("item_id").orderBy(F.desc(F.round("similarity", 12)), "other_item")
-    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "other_item", "n_both", "similarity")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "other_item", "n_both", "similarity")
 
 
 def recommend(likes: DataFrame, rated: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:

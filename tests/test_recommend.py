@@ -44,3 +44,19 @@ def test_every_rating_is_predicted_once(spark, data_root):
     assert [r.fold for r in sorted(rows)] == [1, 2, 3, 4, 5] and sum(r.n_test for r in rows) == n
     for r in rows:
         assert r.n_base + r.n_test == n and 0 < r.rmse < r.baseline_rmse < sqrt(16)
+
+
+@pytest.mark.parametrize("per_tile", [1_000_000, 150])
+def test_similar_items_whatever_the_tiles(spark, per_tile):
+    rng = random.Random(2)
+    liked = {(u, int(90 * rng.random() ** 2)) for u in range(80) for _ in range(8)} | {(99, i) for i in range(90)}  # one rater likes all
+    fans = defaultdict(set)
+    for u, i in liked:
+        fans[i].add(u)
+    expected = {}
+    for a in fans:
+        near = sorted((-round(len(fans[a] & fans[b]) / sqrt(len(fans[a]) * len(fans[b])), 12), b) for b in fans if b != a)[:4]
+        expected |= {(a, rank): b for rank, (_, b) in enumerate(near, 1)}
+    found = R.similar_items(spark.createDataFrame(list(liked), "user_id long, item_id long"), 4, per_tile)
+    assert "Broadcast" not in found._jdf.queryExecution().toString()  # the pairs of items outgrow any one machine
+    assert {(r.item_id, r["rank"]): r.other_item for r in found.collect()} == expected
