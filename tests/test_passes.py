@@ -35,3 +35,22 @@ def test_neighbours_whatever_the_blocks(spark, monkeypatch):
             expected.add((i, rank + 1, int(j) + 40, (int(j) + 40) % 3, away[j]))
     for found in plans:
         assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_nearest_rows_match_every_distance():
+    rng = np.random.default_rng(3)
+    ids, probes = rng.permutation(3000), rng.integers(0, 3, (600, 5)).astype(float)
+    rows = rng.integers(0, 3, (3000, 5)) + rng.choice([0, 1e-9], (3000, 5))  # many copies, and distances that differ in their last digits
+    rows[7, 2] = np.nan
+    places, distances = ml._nearest_rows(ids, rows, probes, 4)
+    for probe, place, distance in zip(probes, places, distances):
+        d2 = sum((probe[j] - rows[:, j]) ** 2 for j in range(5))
+        best = np.lexsort((ids, d2))[:4]
+        assert (place == best).all() and (distance == d2[best]).all()
+
+
+def test_a_few_thousand_probes_are_dealt_to_several_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "array(double(id), 1D) AS features", "1 AS label")
+    found = ml.knn_neighbours(rows, rows, 1)
+    assert found.where("probe_id != nb_id").count() == 0 and found.count() == 4000
+    assert ml.probe_blocks(4000, 1, 4, 32768) > 3 and ml.probe_blocks(10, 1, 4, 32768) == 1 and ml.probe_blocks(100_000, 50, 4, 32768) == 4
