@@ -35,10 +35,12 @@ def rating_prediction_cv(spark: SparkSession, data_dir: str, folds: int = 5) ->
     """Error of predicted ratings in each of five folds in time order, against predicting the mean. Folds and
     predictions are stored, so every figure can be traced to its rows."""
     ratings = read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
-    split, scored, schema = fresh_path(spark, "folds"), fresh_path(spark, "predictions"), "fold int, role string, user_id long, item_id long, rating int, ts long"
-    write_folds(kfold(ratings, ["ts", "user_id", "item_id", "rating"], folds), split)
+    split, scored = fresh_path(spark, "folds"), fresh_path(spark, "predictions")
+    schema = "fold int, role string, user_id long, item_id long, rating int, ts long, user int, item int"
     users, items = R.numbered_ids(ratings, "user_id", "user"), R.numbered_ids(ratings, "item_id", "item")
-    rows = spark.read.schema(schema).parquet(split).join(users, "user_id").join(items, "item_id")
+    numbered = ratings.join(users, "user_id").join(items, "item_id")  # stored with the folds, which are read many times
+    write_folds(kfold(numbered, ["ts", "user_id", "item_id", "rating"], folds), split)
+    rows = spark.read.schema(schema).parquet(split)
     for fold in range(1, folds + 1):
         base, test = (rows.where((F.col("fold") == fold) & (F.col("role") == role)) for role in ("base", "test"))
         R.predict_ratings(base.select("user", "item", "rating"), test).select(*RATING_COLUMNS, "prediction").write.parquet(f"{scored}/fold={fold}")
