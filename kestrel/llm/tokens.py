@@ -99,7 +99,7 @@ def encoder(path: str) -> Encoder:
 def encode_column(column: pa.Array, path: str, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(first row, ids, bounds)`` for runs of rows: the ids of text ``i`` of a run are ``ids[bounds[i]:bounds[i + 1]]``.
     Null texts count as empty."""
-    for row, data, bounds in text_chunks(column, 8_000_000):
+    for row, data, bounds in text_chunks(column):
         yield row, *encoder(path).encode(data, bounds, end)
 
 
